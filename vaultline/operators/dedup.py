@@ -1,15 +1,35 @@
 """One row per business key.
 
-Both helpers are a single ``groupBy`` whose aggregate is the maximum of a
-struct, so Spark combines rows map-side before the shuffle: a key repeated
-millions of times (or the NULL key, which forms one group) costs one row
-per partition in the exchange, not millions.
+Every helper is a single ``groupBy`` with a ``max_by``/``min_by``
+aggregate, so Spark combines rows map-side before the shuffle: a key
+repeated millions of times (or the NULL key, which forms one group) costs
+one row per partition in the exchange, not millions.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
+
+
+def _orderable(dt: DataType) -> bool:
+    if isinstance(dt, MapType):
+        return False
+    if isinstance(dt, ArrayType):
+        return _orderable(dt.elementType)
+    if isinstance(dt, StructType):
+        return all(_orderable(f.dataType) for f in dt.fields)
+    return True
+
+
+def _pick(df: DataFrame, keys: list[str] | str, order: Column | None, largest: bool) -> DataFrame:
+    keys = [keys] if isinstance(keys, str) else list(keys)
+    row = F.struct(*[F.col(c) for c in df.columns])
+    tie_break = [F.col(f.name) for f in df.schema.fields if _orderable(f.dataType)]
+    rank = F.struct(*(([order.alias("ord")] if order is not None else []) + tie_break))
+    agg = F.max_by(row, rank) if largest else F.min_by(row, rank)
+    return df.groupBy(*keys).agg(agg.alias("best")).select("best.*")
 
 
 def latest_per_key(df: DataFrame, keys: list[str] | str, order: Column | None = None) -> DataFrame:
@@ -19,21 +39,14 @@ def latest_per_key(df: DataFrame, keys: list[str] | str, order: Column | None =
     on ``order`` (and ``order=None``) are broken by the row's own values,
     so the choice is deterministic and independent of partitioning.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    row = F.struct(*[F.col(c) for c in df.columns]).alias("row")
-    parts = ([order.alias("ord")] if order is not None else []) + [row]
-    best = F.max(F.struct(*parts)).alias("best")
-    return df.groupBy(*keys).agg(best).select("best.row.*")
+    return _pick(df, keys, order, largest=True)
 
 
 def any_per_key(df: DataFrame, keys: list[str] | str) -> DataFrame:
-    """Keep one whole row per key (NULL keys form one group)."""
-    return latest_per_key(df, keys, None)
+    """Keep one whole row per key (NULL keys form one group), chosen deterministically."""
+    return _pick(df, keys, None, largest=True)
 
 
 def earliest_per_key(df: DataFrame, keys: list[str] | str, order: Column) -> DataFrame:
     """Keep, per key, the row with the smallest non-NULL ``order`` value."""
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    row = F.struct(*[F.col(c) for c in df.columns]).alias("row")
-    best = F.min(F.struct(order.alias("ord"), row)).alias("best")
-    return df.where(order.isNotNull()).groupBy(*keys).agg(best).select("best.row.*")
+    return _pick(df.where(order.isNotNull()), keys, order, largest=False)

@@ -19,7 +19,9 @@ from pyspark.ml.classification import LogisticRegressionModel
 
 from vaultline.operators import cleaning, facts, model, quality, reports, sampling, signals
 from vaultline.plans.layers import GOLD_TABLE, SILVER_SOURCES, Layers
-from vaultline.sources.tables import table_row_count, table_scan_retry
+from vaultline.sources import landing
+from vaultline.sources.tables import table_exists, table_row_count, table_scan, table_scan_retry
+from vaultline.streaming.ingest import SOURCE_SCHEMAS
 
 LANDED_SOURCES = ["bank_customers", "bank_accounts", "bank_txns", "bank_details"]
 
@@ -419,3 +421,37 @@ def rule_auc_binned(spark: SparkSession, landed_root: str) -> DataFrame:
 
 def fraud_rate_by_segment(spark: SparkSession, landed_root: str) -> DataFrame:
     return reports.fraud_rate_by_segment(labelled(Layers(spark, landed_root)))
+
+
+# --- landing files ------------------------------------------------------------
+
+
+def bronze_malformed_rows(spark: SparkSession, landed_root: str) -> DataFrame:
+    """Landing-file rows with a wrong field count, written to a quarantine table."""
+    layers = Layers(spark, landed_root)
+    return layers.write("landing_quarantine", landing.malformed_rows(layers.landed("landing_files")))
+
+
+def bronze_header_drift_report(spark: SparkSession, landed_root: str) -> DataFrame:
+    """Per landing file: pinned columns missing, extra header names, reordering."""
+    files = Layers(spark, landed_root).landed("landing_files")
+    pinned = F.create_map(
+        *[x for name, cols in SOURCE_SCHEMAS.items() for x in (F.lit(name), F.array(*[F.lit(c) for c in cols]))]
+    )
+    with_pinned = files.withColumn("_pinned", pinned[F.col("source")])
+    drift = landing.header_drift(with_pinned.select("file_name", "source", "content", "_pinned"), F.col("_pinned"))
+    return drift.select("file_name", "source", "missing_columns", "extra_columns", "reordered")
+
+
+def landing_duplicate_files(spark: SparkSession, landed_root: str) -> DataFrame:
+    """Landing files whose content already arrived under another name."""
+    return landing.duplicate_files(Layers(spark, landed_root).landed("landing_files"))
+
+
+def bronze_schema_pin(spark: SparkSession, landed_root: str) -> DataFrame:
+    """Each source's column list from its first landing file, stored and reused on later runs."""
+    layers = Layers(spark, landed_root)
+    path = layers.path("pinned_schemas")
+    if table_exists(spark, path):
+        return table_scan(spark, path)
+    return layers.write("pinned_schemas", landing.first_file_headers(layers.landed("landing_files")))

@@ -30,16 +30,26 @@ GOLD_TABLE = "fact_transactions_gold"
 class Layers:
     """Builds, stores and serves the layers for one landed folder."""
 
-    def __init__(self, spark: SparkSession, landed_root: str, work_dir: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        landed_root: str | None,
+        work_dir: str | None = None,
+        landed_frames: dict[str, DataFrame] | None = None,
+    ):
         self.spark = spark
         self.landed_root = landed_root
         self.work_dir = work_dir or new_run_dir(spark, "layers")
+        self.landed_frames = dict(landed_frames or {})
         self._tables: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
         return os.path.join(self.work_dir, table)
 
     def landed(self, name: str) -> DataFrame:
+        """A landed source: a frame given at construction, else the table in the landed folder."""
+        if name in self.landed_frames:
+            return self.landed_frames[name]
         return read_landed(self.spark, self.landed_root, name)
 
     def write(self, table: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
