@@ -108,17 +108,26 @@ def account_takeover_pattern(
     )
 
 
+def daily_counts(txns: DataFrame) -> DataFrame:
+    """Rows per (account_id, txn_date), ignoring NULL accounts and dates."""
+    return (
+        txns.where(F.col("account_id").isNotNull() & F.col("txn_date").isNotNull())
+        .groupBy("account_id", "txn_date")
+        .agg(F.count(F.lit(1)).alias("txn_count"))
+    )
+
+
 def frequency_spike(txns: DataFrame, factor: float = 2.0, min_count: int = 3, days: int = 7) -> DataFrame:
     """Account-days whose count is ≥ ``min_count`` and > ``factor`` × the mean of the previous ``days`` days.
 
     Counts are aggregated per account-day first, so the window only sees
     one row per day an account was active, however busy the account is.
     """
-    daily = (
-        txns.where(F.col("account_id").isNotNull() & F.col("txn_date").isNotNull())
-        .groupBy("account_id", "txn_date")
-        .agg(F.count(F.lit(1)).alias("txn_count"))
-    )
+    return spikes_from_daily(daily_counts(txns), factor, min_count, days)
+
+
+def spikes_from_daily(daily: DataFrame, factor: float = 2.0, min_count: int = 3, days: int = 7) -> DataFrame:
+    """:func:`frequency_spike` over precomputed (account_id, txn_date, txn_count) rows."""
     w = Window.partitionBy("account_id").orderBy(F.unix_date("txn_date")).rangeBetween(-days, -1)
     prior = (F.coalesce(F.sum("txn_count").over(w), F.lit(0)) / F.lit(float(days))).alias("prior_daily_mean")
     out = daily.select("account_id", "txn_date", "txn_count", prior)

@@ -34,6 +34,7 @@ def build_session(master: str = "local[*]", app_name: str = "vaultline", shuffle
         SparkSession.builder.master(master)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     )
     for key, value in SESSION_SETTINGS.items():
