@@ -1,6 +1,13 @@
--- One row per account id with the opening date read as yyyy-MM-dd.
+-- One row per account id (ties broken by the row's values, largest first),
+-- opening date read as yyyy-MM-dd, type and status trimmed and lower-cased.
 WITH ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY source_file) AS rn FROM bank_accounts
+    SELECT *, row_number() OVER (
+        PARTITION BY account_id
+        ORDER BY account_id DESC NULLS LAST, customer_id DESC NULLS LAST, account_type DESC NULLS LAST,
+                 status DESC NULLS LAST, opened_at DESC NULLS LAST, branch_code DESC NULLS LAST,
+                 source_file DESC NULLS LAST
+    ) AS rn
+    FROM bank_accounts
 )
 SELECT
     account_id,

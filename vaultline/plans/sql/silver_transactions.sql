@@ -1,7 +1,14 @@
--- Latest re-send per transaction id (NULL ids form one group), with the
--- date read only as yyyy-MM-dd and the amount as a plain decimal.
+-- Latest re-send per transaction id (NULL ids form one group; ties broken by
+-- the row's values, largest first), with the date read only as yyyy-MM-dd
+-- and the amount as a plain decimal after deleting commas.
 WITH ranked AS (
-    SELECT *, row_number() OVER (PARTITION BY transaction_id ORDER BY ingested_at DESC) AS rn
+    SELECT *, row_number() OVER (
+        PARTITION BY transaction_id
+        ORDER BY ingested_at DESC NULLS LAST, transaction_id DESC NULLS LAST, account_id DESC NULLS LAST,
+                 txn_date DESC NULLS LAST, amount DESC NULLS LAST, txn_type DESC NULLS LAST, txn_ts DESC NULLS LAST,
+                 country DESC NULLS LAST, channel DESC NULLS LAST, merchant DESC NULLS LAST, memo DESC NULLS LAST,
+                 source_file DESC NULLS LAST
+    ) AS rn
     FROM bank_txns
 ),
 kept AS (
