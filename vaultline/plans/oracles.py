@@ -1,9 +1,10 @@
 """Reference SQL for the jobs whose result SQL can state exactly.
 
 Each ``.sql`` file beside this module computes one job's result in DuckDB
-over views named after the landed tables.  Files may refer to the cleaned
-tables by the names of other files (``silver_transactions`` ...); those
-are inlined as common table expressions, so every entry is standalone.
+over views named after the landed tables.  A file may use another job's
+result by that job's name (``silver_transactions``, ``unusual_country``
+...); such results are inlined as common table expressions, so every
+entry is standalone.
 """
 
 from __future__ import annotations
@@ -13,8 +14,12 @@ import re
 
 SQL_DIR = os.path.join(os.path.dirname(__file__), "sql")
 
-# Cleaned tables other SQL files may refer to by name.
-SHARED = ["silver_transactions", "silver_accounts", "silver_customers", "silver_clients", "gold_fact_transactions", "current_labels"]
+# SQL files that state a building block rather than a job's result.
+HELPERS = {"current_labels"}
+
+
+def _names() -> list[str]:
+    return sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
 
 
 def _read(name: str) -> str:
@@ -28,7 +33,7 @@ def _strip_comments(sql: str) -> str:
 
 def _dependencies(sql: str, own: str) -> list[str]:
     found = []
-    for dep in SHARED:
+    for dep in _names():
         if dep != own and re.search(rf"\b{dep}\b", sql):
             found.append(dep)
     return found
@@ -53,5 +58,5 @@ def standalone(name: str) -> str:
 
 
 def oracle_queries() -> dict[str, str]:
-    names = sorted(f[:-4] for f in os.listdir(SQL_DIR) if f.endswith(".sql"))
-    return {n: standalone(n) for n in names if n != "current_labels"}
+    """Standalone DuckDB SQL per job name."""
+    return {n: standalone(n) for n in _names() if n not in HELPERS}
