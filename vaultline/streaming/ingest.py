@@ -7,9 +7,10 @@ committed, so a rerun reads only new files.  Each micro-batch is parsed in
 ``foreachBatch``: fields are matched to the pinned schema by sanitised
 header name, never by position; unexpected fields go to
 ``_rescued_data``; rows whose field count differs from their header are
-quarantined with file and line.  Every batch overwrites its own
-``batch_id=N`` folder, so replaying a batch after a failure leaves the
-same rows.
+quarantined with file and line.  A batch is written once, to its own
+``batch_id=N`` folder partitioned by line kind (bronze rows, rejected
+rows, one marker per file), so replaying a batch after a failure leaves
+the same rows and readers prune to the kind they need.
 """
 
 from __future__ import annotations
@@ -53,16 +54,9 @@ class SourceSpec:
         return os.path.join(self.bronze_root, self.name)
 
     @property
-    def data_path(self) -> str:
-        return os.path.join(self.table_dir, "data")
-
-    @property
-    def quarantine_path(self) -> str:
-        return os.path.join(self.table_dir, "quarantine")
-
-    @property
-    def loads_path(self) -> str:
-        return os.path.join(self.table_dir, "loads")
+    def lines_path(self) -> str:
+        """Every ingested line, partitioned by micro-batch and kind (row, rejected, file)."""
+        return os.path.join(self.table_dir, "lines")
 
     @property
     def schema_path(self) -> str:
@@ -139,35 +133,27 @@ def _process_batch(spark: SparkSession, spec: SourceSpec, pinned: list[str], pre
         files = batch.select(
             F.expr(f"substring(file_path, {len(prefix) + 1})").alias("source_file"), "arrived_at", "content"
         )
-        parsed = parse_landing_batch(files, pinned).persist()
-        good = parsed.where(F.col("expected_fields") == F.col("found_fields"))
-        bad = parsed.where(F.col("expected_fields") != F.col("found_fields"))
-        good.select(*pinned, "_rescued_data", "source_file").write.mode("overwrite").parquet(
-            os.path.join(spec.data_path, f"batch_id={batch_id}")
+        parsed = parse_landing_batch(files, pinned)
+        kind = F.when(F.col("expected_fields") == F.col("found_fields"), F.lit("row")).otherwise(F.lit("rejected"))
+        rows = parsed.select(
+            *pinned, "_rescued_data", "source_file", "arrived_at", "line_number", "raw_line",
+            "expected_fields", "found_fields", kind.alias("_kind"),
+        )
+        # One marker per file, so a file without data rows still counts as read.
+        markers = files.select(
+            *[F.lit(None).cast("string").alias(c) for c in pinned],
+            F.lit(None).cast("map<string,string>").alias("_rescued_data"),
+            "source_file", "arrived_at",
+            F.lit(1).alias("line_number"), F.lit(None).cast("string").alias("raw_line"),
+            F.lit(None).cast("int").alias("expected_fields"), F.lit(None).cast("int").alias("found_fields"),
+            F.lit("file").alias("_kind"),
         )
-        bad.select(
-            "source_file",
-            "line_number",
-            "raw_line",
-            "expected_fields",
-            "found_fields",
-        ).write.mode("overwrite").parquet(os.path.join(spec.quarantine_path, f"batch_id={batch_id}"))
-        loads = files.select("source_file", "arrived_at").join(
-            parsed.groupBy("source_file").agg(
-                F.count(F.when(F.col("expected_fields") == F.col("found_fields"), 1)).alias("rows_appended"),
-                F.count(F.when(F.col("expected_fields") != F.col("found_fields"), 1)).alias("rows_rejected"),
-            ),
-            "source_file",
-            "left",
+        (
+            rows.unionByName(markers)
+            .write.mode("overwrite")
+            .partitionBy("_kind")
+            .parquet(os.path.join(spec.lines_path, f"batch_id={batch_id}"))
         )
-        loads.select(
-            F.lit(batch_id).cast("bigint").alias("batch_id"),
-            "source_file",
-            "arrived_at",
-            F.coalesce("rows_appended", F.lit(0)).cast("bigint").alias("rows_appended"),
-            F.coalesce("rows_rejected", F.lit(0)).cast("bigint").alias("rows_rejected"),
-        ).write.mode("overwrite").parquet(os.path.join(spec.loads_path, f"batch_id={batch_id}"))
-        parsed.unpersist()
 
     return handle
 
@@ -176,6 +162,14 @@ def ingest_source(
     spark: SparkSession, spec: SourceSpec, columns: list[str] | None = None, files_per_batch: int = 1
 ) -> None:
     """Ingest every new landing file of one source into its bronze table, then stop."""
+    query = start_ingest(spark, spec, columns, files_per_batch)
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise query.exception()
+
+
+def start_ingest(spark: SparkSession, spec: SourceSpec, columns: list[str] | None = None, files_per_batch: int = 1):
+    """Start the ingestion stream of one source; returns the running query."""
     pinned = pin_schema(spark, spec, columns)
     prefix = _qualified(spark, spec.raw_root).rstrip("/") + "/"
     stream = (
@@ -190,13 +184,12 @@ def ingest_source(
             F.col("value").alias("content"),
         )
     )
-    query = (
+    return (
         stream.writeStream.foreachBatch(_process_batch(spark, spec, pinned, prefix))
         .option("checkpointLocation", spec.checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
 
 
 def _bronze_schema(pinned: list[str]) -> str:
@@ -204,28 +197,42 @@ def _bronze_schema(pinned: list[str]) -> str:
     return f"{cols}, _rescued_data map<string,string>, source_file string, batch_id bigint"
 
 
+def _lines(spark: SparkSession, spec: SourceSpec, kind: str | None) -> DataFrame | None:
+    if not path_exists(spark, spec.lines_path):
+        return None
+    lines = spark.read.parquet(spec.lines_path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    return lines if kind is None else lines.where(F.col("_kind") == kind)
+
+
 def read_bronze(spark: SparkSession, spec: SourceSpec) -> DataFrame:
     """The bronze table of a source (empty with the pinned schema before the first load)."""
     pinned = pin_schema(spark, spec)
-    if not path_exists(spark, spec.data_path):
+    lines = _lines(spark, spec, "row")
+    if lines is None:
         return spark.createDataFrame([], _bronze_schema(pinned))
-    df = spark.read.parquet(spec.data_path)
-    return df.select(*pinned, "_rescued_data", "source_file", F.col("batch_id").cast("bigint").alias("batch_id"))
+    return lines.select(*pinned, "_rescued_data", "source_file", "batch_id")
 
 
 def read_quarantine(spark: SparkSession, spec: SourceSpec) -> DataFrame:
-    schema = "source_file string, line_number int, raw_line string, expected_fields int, found_fields int, batch_id bigint"
-    if not path_exists(spark, spec.quarantine_path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(spec.quarantine_path).withColumn("batch_id", F.col("batch_id").cast("bigint"))
+    """Rows left out of bronze because their field count differs from their file's header."""
+    lines = _lines(spark, spec, "rejected")
+    if lines is None:
+        return spark.createDataFrame(
+            [], "source_file string, line_number int, raw_line string, expected_fields int, found_fields int, batch_id bigint"
+        )
+    return lines.select("source_file", "line_number", "raw_line", "expected_fields", "found_fields", "batch_id")
 
 
 def read_loads(spark: SparkSession, spec: SourceSpec) -> DataFrame:
     """One row per committed micro-batch and file, with rows appended and rejected."""
-    if not path_exists(spark, spec.loads_path):
+    lines = _lines(spark, spec, None)
+    if lines is None:
         return spark.createDataFrame([], LOADS_SCHEMA)
-    df = spark.read.parquet(spec.loads_path)
-    return df.select(F.col("batch_id").cast("bigint").alias("batch_id"), "source_file", "arrived_at", "rows_appended", "rows_rejected")
+    return lines.groupBy("batch_id", "source_file").agg(
+        F.min("arrived_at").alias("arrived_at"),
+        F.count(F.when(F.col("_kind") == "row", 1)).alias("rows_appended"),
+        F.count(F.when(F.col("_kind") == "rejected", 1)).alias("rows_rejected"),
+    )
 
 
 def ingest_history(spark: SparkSession, spec: SourceSpec) -> DataFrame:
@@ -238,35 +245,44 @@ def ingest_history(spark: SparkSession, spec: SourceSpec) -> DataFrame:
 def ingest_all_sources(
     spark: SparkSession, raw_root: str, bronze_root: str, schemas: dict[str, list[str]] | None = None
 ) -> DataFrame:
-    """Ingest each source independently; a failing source stops no other.
+    """Ingest each source with its own stream, checkpoint and table, all running at once.
 
-    Returns one summary row per source: files read, rows appended and rows
-    rejected, counted from the loads this call committed.  A source whose
-    ingestion failed is reported with NULL counts and its error.
+    A failing source stops no other.  Returns one summary row per source:
+    files read, rows appended and rows rejected, counted from the loads
+    this call committed; a source whose ingestion failed has NULL counts
+    and its error.
     """
     schemas = schemas or SOURCE_SCHEMAS
-    rows = []
-    for name, cols in schemas.items():
-        spec = SourceSpec(name, raw_root, bronze_root)
-        before = read_loads(spark, spec).agg(F.max("batch_id")).first()[0] if path_exists(spark, spec.loads_path) else None
-        error = None
+    specs = {name: SourceSpec(name, raw_root, bronze_root) for name in schemas}
+    before, running, errors = {}, {}, {}
+    for name, spec in specs.items():
         try:
+            before[name] = read_loads(spark, spec).agg(F.max("batch_id")).first()[0] if path_exists(spark, spec.lines_path) else None
             if path_exists(spark, spec.source_dir):
-                ingest_source(spark, spec, cols)
+                running[name] = start_ingest(spark, spec, schemas[name])
+        except Exception as exc:
+            errors[name] = f"{type(exc).__name__}: {exc}"
+    for name, query in running.items():
+        try:
+            query.awaitTermination()
+            if query.exception() is not None:
+                raise query.exception()
         except Exception as exc:
-            error = f"{type(exc).__name__}: {exc}"
+            errors[name] = f"{type(exc).__name__}: {exc}"
+    rows = []
+    for name, spec in specs.items():
+        if name in errors:
+            rows.append((name, None, None, None, errors[name]))
+            continue
         loads = read_loads(spark, spec)
-        if before is not None:
-            loads = loads.where(F.col("batch_id") > before)
+        if before.get(name) is not None:
+            loads = loads.where(F.col("batch_id") > before[name])
         stats = loads.agg(
             F.count_distinct("source_file").alias("files"),
             F.sum("rows_appended").alias("rows"),
             F.sum("rows_rejected").alias("rejected"),
         ).first()
-        if error is None:
-            rows.append((name, int(stats["files"] or 0), int(stats["rows"] or 0), int(stats["rejected"] or 0), None))
-        else:
-            rows.append((name, None, None, None, error))
+        rows.append((name, int(stats["files"] or 0), int(stats["rows"] or 0), int(stats["rejected"] or 0), None))
     return spark.createDataFrame(
         rows, "source string, files_ingested bigint, rows_ingested bigint, rows_rejected bigint, error string"
     )
