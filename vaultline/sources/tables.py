@@ -83,13 +83,17 @@ def overwrite_sink(df: DataFrame, path: str, fmt: str = "parquet", partition_by:
     writer.save(path)
 
 
+def _normalized(path: str) -> str:
+    if path.startswith("file:"):
+        path = path[len("file:"):]
+    if "://" not in path:
+        path = "/" + os.path.abspath(path).lstrip("/")
+    return path.rstrip("/")
+
+
 def _reads_path(df: DataFrame, path: str) -> bool:
-    prefix = os.path.abspath(path) if "://" not in path else path
-    for f in df.inputFiles():
-        local = f[len("file:"):] if f.startswith("file:") else f
-        if local.startswith(prefix.rstrip("/") + "/"):
-            return True
-    return False
+    prefix = _normalized(path) + "/"
+    return any(_normalized(f).startswith(prefix) for f in df.inputFiles())
 
 
 def merged_schema_frame(spark: SparkSession, df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
