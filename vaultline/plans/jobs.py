@@ -9,7 +9,9 @@ job's final plan starts from stored silver and gold tables.
 
 from __future__ import annotations
 
+import hashlib
 import json
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,11 +22,14 @@ from pyspark.ml.classification import LogisticRegressionModel
 from vaultline.operators import cleaning, facts, model, quality, reports, sampling, signals
 from vaultline.plans.layers import GOLD_TABLE, SILVER_SOURCES, Layers
 from vaultline.sources import landing
-from vaultline.sources.tables import table_exists, table_row_count, table_scan, table_scan_retry
+from vaultline.session import work_root
+from vaultline.sources.tables import table_exists, table_row_count, table_scan, table_scan_retry, write_text
 from vaultline.streaming.ingest import SOURCE_SCHEMAS
 
 LANDED_SOURCES = ["bank_customers", "bank_accounts", "bank_txns", "bank_details"]
 
+logger = logging.getLogger(__name__)
+
 
 # --- silver -----------------------------------------------------------------
 
@@ -346,8 +351,9 @@ def train_fraud_model(layers: Layers) -> tuple[DataFrame, str, float]:
         auc = model.roc_auc(stored)
     except ValueError:
         auc = float("nan")
-    with open(os.path.join(layers.work_dir, "fraud_predictions_metrics.json"), "w") as fh:
-        json.dump({"test_auc": auc, "model_path": model_path}, fh)
+    metrics = {"test_auc": auc, "test_rows": stored.count(), "model_path": model_path}
+    write_text(layers.spark, layers.path("fraud_predictions_metrics.json"), json.dumps(metrics))
+    logger.info("fraud model test AUC %.4f over %d rows", auc, metrics["test_rows"])
     return stored, model_path, auc
 
 
@@ -449,9 +455,16 @@ def landing_duplicate_files(spark: SparkSession, landed_root: str) -> DataFrame:
 
 
 def bronze_schema_pin(spark: SparkSession, landed_root: str) -> DataFrame:
-    """Each source's column list from its first landing file, stored and reused on later runs."""
-    layers = Layers(spark, landed_root)
-    path = layers.path("pinned_schemas")
+    """Each source's column list from its first landing file, stored and reused on later runs.
+
+    The schemas live in a folder of the work root named after the landing
+    location, so every later run over the same location reads the stored
+    schemas instead of inferring them again.
+    """
+    digest = hashlib.sha256(os.path.abspath(landed_root).encode("utf-8")).hexdigest()[:16]
+    path = os.path.join(work_root(spark), "vaultline-pinned-schemas", digest)
     if table_exists(spark, path):
         return table_scan(spark, path)
-    return layers.write("pinned_schemas", landing.first_file_headers(layers.landed("landing_files")))
+    files = Layers(spark, landed_root).landed("landing_files")
+    landing.first_file_headers(files).write.mode("errorifexists").parquet(path)
+    return table_scan(spark, path)

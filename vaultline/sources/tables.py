@@ -59,10 +59,35 @@ def sql_path_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists, on any Hadoop-compatible file system."""
+    hpath, fs = _fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (metadata, metrics) on any Hadoop-compatible file system."""
+    hpath, fs = _fs(spark, path)
+    out = fs.create(hpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """Read back a small text file written by :func:`write_text`."""
+    return "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as a fully qualified URI (``file:/...``, ``s3a://...``)."""
+    hpath, fs = _fs(spark, path)
+    return fs.makeQualified(hpath).toString()
 
 
 def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:

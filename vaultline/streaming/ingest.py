@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from vaultline.sources.landing import align_to_schema, file_lines, header_names, split_fields
-from vaultline.sources.tables import path_exists
+from vaultline.sources.tables import path_exists, qualified, read_text, write_text
 
 # The column list each raw source is pinned to, in order.
 SOURCE_SCHEMAS = {
@@ -67,29 +67,9 @@ class SourceSpec:
         return os.path.join(self.table_dir, "checkpoint")
 
 
-def _qualified(spark: SparkSession, path: str) -> str:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.makeQualified(hpath).toString()
-
-
-def _write_text(spark: SparkSession, path: str, text: str) -> None:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(hpath, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-
-
-def _read_text(spark: SparkSession, path: str) -> str:
-    return "\n".join(r.value for r in spark.read.text(path, wholetext=True).collect())
-
-
 def landing_files_batch(spark: SparkSession, spec: SourceSpec) -> DataFrame:
     """All files of a source folder as a batch frame: ``source_file``, ``arrived_at``, ``content``."""
-    prefix = _qualified(spark, spec.raw_root).rstrip("/") + "/"
+    prefix = qualified(spark, spec.raw_root).rstrip("/") + "/"
     df = spark.read.text(os.path.join(spec.source_dir, "*", "*.csv"), wholetext=True)
     return df.select(
         F.expr(f"substring(_metadata.file_path, {len(prefix) + 1})").alias("source_file"),
@@ -115,11 +95,11 @@ def pin_schema(spark: SparkSession, spec: SourceSpec, columns: list[str] | None
     stored if given, else the first landing file's header is inferred.
     """
     if path_exists(spark, spec.schema_path):
-        schema = StructType.fromJson(json.loads(_read_text(spark, spec.schema_path)))
+        schema = StructType.fromJson(json.loads(read_text(spark, spec.schema_path)))
         return [f.name for f in schema.fields]
     cols = list(columns) if columns is not None else infer_first_file_schema(spark, spec)
     schema = StructType([StructField(c, StringType(), True) for c in cols])
-    _write_text(spark, spec.schema_path, schema.json())
+    write_text(spark, spec.schema_path, schema.json())
     return cols
 
 
@@ -171,7 +151,7 @@ def ingest_source(
 def start_ingest(spark: SparkSession, spec: SourceSpec, columns: list[str] | None = None, files_per_batch: int = 1):
     """Start the ingestion stream of one source; returns the running query."""
     pinned = pin_schema(spark, spec, columns)
-    prefix = _qualified(spark, spec.raw_root).rstrip("/") + "/"
+    prefix = qualified(spark, spec.raw_root).rstrip("/") + "/"
     stream = (
         spark.readStream.format("text")
         .option("wholetext", True)
