@@ -64,6 +64,31 @@ def interval_join(
     return joined.where(cond).drop("_bucket")
 
 
+def latest_event_within(
+    rows: DataFrame, events: DataFrame, key: str, ts: str, event_ts: str, width_us: int, out: str = "within"
+) -> DataFrame:
+    """Add ``out``: whether the same key has an event in ``[t - width_us, t]`` (an as-of lookup).
+
+    Rows and events share one window partitioned by key and time bucket;
+    each event is also copied into the next bucket, and each row takes the
+    latest event time at or before its own.  No row is paired with every
+    event, so a key with many events and rows costs a sort, not a product.
+    """
+    valid = rows.where(F.col(ts).isNotNull() & F.col(key).isNotNull())
+    own = valid.withColumn("_us", _micros(ts)).withColumn("_bucket", F.floor(F.col("_us") / F.lit(width_us)))
+    own = own.withColumn("_event_us", F.lit(None).cast("long")).withColumn("_own", F.lit(True))
+    ev = events.where(F.col(event_ts).isNotNull() & F.col(key).isNotNull()).select(
+        F.col(key), _micros(event_ts).alias("_us")
+    )
+    eb = F.floor(F.col("_us") / F.lit(width_us))
+    ev = ev.withColumn("_bucket", F.explode(F.array(eb, eb + 1))).withColumn("_event_us", F.col("_us")).withColumn("_own", F.lit(False))
+    both = own.unionByName(ev, allowMissingColumns=True)
+    w = Window.partitionBy(key, "_bucket").orderBy("_us").rangeBetween(Window.unboundedPreceding, 0)
+    latest = F.max("_event_us").over(w)
+    flagged = both.withColumn(out, F.coalesce(latest >= F.col("_us") - F.lit(width_us), F.lit(False)))
+    return flagged.where("_own").drop("_us", "_bucket", "_event_us", "_own")
+
+
 def current_logins(logins: DataFrame) -> DataFrame:
     """One row per ``login_id``: the first delivery of each re-delivered event."""
     return earliest_per_key(logins, "login_id", F.col("ingested_at"))
@@ -224,10 +249,8 @@ def fraud_rule_flags(
     owned = txns.where(F.col("txn_ts").isNotNull()).select("transaction_id", "account_id", "txn_ts").join(
         accounts.where(F.col("customer_id").isNotNull()).select("account_id", "customer_id"), "account_id"
     )
-    burst_pairs = interval_join(
-        bursts.select("customer_id", F.col("login_ts")), owned, "customer_id", "login_ts", "txn_ts", hours * HOUR_US
-    )
-    burst_txns = burst_pairs.select(F.col("transaction_id").alias("_bl_tid")).distinct().withColumn("_burst", F.lit(True))
+    after_burst = latest_event_within(owned, bursts, "customer_id", "txn_ts", "login_ts", hours * HOUR_US, "_burst")
+    burst_txns = after_burst.where("_burst").select(F.col("transaction_id").alias("_bl_tid"), "_burst")
     joined = (
         base.join(spike_days, ["account_id", "txn_date"], "left")
         .join(country_rows, F.col("transaction_id") == F.col("_nc_tid"), "left")
