@@ -260,3 +260,44 @@ def fraud_rule_precision(flags: DataFrame, labels: DataFrame) -> DataFrame:
         F.when(F.col("flagged") > 0, F.col("true_positives") / F.col("flagged")).alias("precision"),
         F.when(F.col("positives") > 0, F.col("true_positives") / F.col("positives")).alias("recall"),
     )
+
+
+def shared_devices(logins: DataFrame, min_customers: int = 2) -> DataFrame:
+    """Login devices used by at least ``min_customers`` distinct customers.
+
+    A device shared across customers is a classic sign of account farming
+    or a compromised terminal.  ``logins`` should hold one row per login id.
+    """
+    return (
+        logins.where(F.col("device_id").isNotNull())
+        .groupBy("device_id")
+        .agg(
+            F.countDistinct("customer_id").alias("customers"),
+            F.count(F.lit(1)).alias("logins"),
+            _count_if(F.col("success") == F.lit(False)).alias("failed_logins"),
+            F.min("login_ts").alias("first_seen"),
+            F.max("login_ts").alias("last_seen"),
+        )
+        .where(F.col("customers") >= min_customers)
+    )
+
+
+def merchant_fraud_rate(txns: DataFrame, flags: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per merchant (trimmed, lower-cased; NULL for none): transactions, rule-flagged share,
+    labelled transactions, frauds and labelled fraud rate."""
+    t = txns.where(F.col("transaction_id").isNotNull()).select("transaction_id", normalize_text("merchant").alias("merchant"))
+    f = flags.select("transaction_id", "rules_fired")
+    lab = labels.select("transaction_id", "fraud_label")
+    joined = t.join(f, "transaction_id", "left").join(lab, "transaction_id", "left")
+    out = joined.groupBy("merchant").agg(
+        F.count(F.lit(1)).alias("txn_count"),
+        _count_if(F.col("rules_fired") >= 1).alias("flagged_txns"),
+        F.count("fraud_label").alias("labelled"),
+        _count_if(F.col("fraud_label") == 1).alias("frauds"),
+    )
+    return out.withColumns(
+        {
+            "flagged_share": F.col("flagged_txns") / F.col("txn_count"),
+            "fraud_rate": F.when(F.col("labelled") > 0, F.col("frauds") / F.col("labelled")),
+        }
+    )

@@ -468,3 +468,19 @@ def bronze_schema_pin(spark: SparkSession, landed_root: str) -> DataFrame:
     files = Layers(spark, landed_root).landed("landing_files")
     landing.first_file_headers(files).write.mode("errorifexists").parquet(path)
     return table_scan(spark, path)
+
+
+# --- further fraud reports ----------------------------------------------------
+
+
+def shared_devices(spark: SparkSession, landed_root: str) -> DataFrame:
+    """Devices that several customers logged in from."""
+    return reports.shared_devices(signals.current_logins(Layers(spark, landed_root).landed("logins")))
+
+
+def merchant_fraud_rate(spark: SparkSession, landed_root: str) -> DataFrame:
+    """Labelled fraud rate and rule-flag share per merchant."""
+    layers = Layers(spark, landed_root)
+    return reports.merchant_fraud_rate(
+        layers.transactions(), rule_flags(layers), model.current_labels(layers.landed("fraud_labels"))
+    )
