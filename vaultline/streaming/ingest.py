@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from vaultline.sources.landing import align_to_schema, file_lines, header_names, split_fields
+from vaultline.sources.landing import align_to_schema, file_lines, header_names
 from vaultline.sources.tables import path_exists, qualified, read_text, write_text
 
 # The column list each raw source is pinned to, in order.
