@@ -5,6 +5,7 @@ from vaultline.functions.parsing import (
     parse_date,
     parse_date_fallback,
     parse_date_lenient,
+    utc_date,
 )
 from vaultline.functions.text import (
     normalize_country,
@@ -24,4 +25,5 @@ __all__ = [
     "parse_date_lenient",
     "sanitize_header_column",
     "sanitize_header_name",
+    "utc_date",
 ]

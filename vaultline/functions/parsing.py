@@ -61,3 +61,9 @@ def parse_date_fallback(col: Column | str, formats: tuple[str, ...] = CUSTOMER_D
 def parse_date_lenient(col: Column | str) -> Column:
     """Join dates written year-first, day-first or month-first, with '-' separators."""
     return parse_date_fallback(col, LENIENT_DATE_FORMATS)
+
+
+def utc_date(ts: Column | str) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    micros = F.unix_micros(_as_col(ts))
+    return F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultline.functions.parsing import utc_date
 from vaultline.functions.text import normalize_country, normalize_text
 from vaultline.operators.ranking import global_row_number
 
@@ -88,7 +89,7 @@ def daily_active_accounts_approx(gold: DataFrame, rsd: float = 0.01) -> DataFram
 
 def login_failure_daily(logins: DataFrame) -> DataFrame:
     """Per customer and UTC day: attempts, failures, unknown outcomes, distinct channels."""
-    return logins.groupBy("customer_id", F.to_date("login_ts").alias("login_day")).agg(
+    return logins.groupBy("customer_id", utc_date("login_ts").alias("login_day")).agg(
         F.count(F.lit(1)).alias("attempts"),
         _count_if(F.col("success") == F.lit(False)).alias("failures"),
         _count_if(F.col("success").isNull()).alias("unknown"),
@@ -109,7 +110,7 @@ def clients_by_country(clients: DataFrame) -> DataFrame:
 def late_arrival_report(raw_txns: DataFrame, late_hours: float = 24.0, accuracy: int = 10000) -> DataFrame:
     """Per UTC day of ``txn_ts``: rows, rows later than ``late_hours``, largest and ~99th percentile lateness."""
     lateness = (F.unix_micros("ingested_at") - F.unix_micros("txn_ts")) / F.lit(3_600_000_000.0)
-    rows = raw_txns.where(F.col("txn_ts").isNotNull()).select(F.to_date("txn_ts").alias("txn_day"), lateness.alias("h"))
+    rows = raw_txns.where(F.col("txn_ts").isNotNull()).select(utc_date("txn_ts").alias("txn_day"), lateness.alias("h"))
     return rows.groupBy("txn_day").agg(
         F.count(F.lit(1)).alias("rows"),
         _count_if(F.col("h") > late_hours).alias("late_rows"),

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vaultline.functions.parsing import utc_date
 from vaultline.functions.text import normalize_country
 from vaultline.operators.dedup import earliest_per_key
 from vaultline.operators.facts import conditional_flag
@@ -177,7 +178,7 @@ def unusual_country(txns: DataFrame, min_history: int = 5) -> DataFrame:
         txns.where(F.col("account_id").isNotNull() & F.col("txn_ts").isNotNull())
         .withColumn("country_code", normalize_country("country"))
         .where(F.col("country_code").isNotNull())
-        .select("transaction_id", "account_id", "country_code", "txn_ts", F.to_date("txn_ts").alias("day"))
+        .select("transaction_id", "account_id", "country_code", "txn_ts", utc_date("txn_ts").alias("day"))
     )
     first_use = (
         rows.groupBy("account_id", "country_code")
@@ -188,7 +189,7 @@ def unusual_country(txns: DataFrame, min_history: int = 5) -> DataFrame:
             F.col("first.txn_ts").alias("f_ts"),
             F.col("first.transaction_id").alias("f_id"),
         )
-        .withColumn("f_day", F.to_date("f_ts"))
+        .withColumn("f_day", utc_date("f_ts"))
     )
     all_rows = rows.select("account_id", "transaction_id", "txn_ts", "day")
     daily = all_rows.groupBy("account_id", "day").agg(F.count(F.lit(1)).alias("n"))
