@@ -7,7 +7,7 @@ columns a source lacks (bronze files may omit some) are simply skipped.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vaultline.functions.parsing import (
@@ -89,3 +89,31 @@ def customer_dates_fallback(df: DataFrame) -> DataFrame:
         parse_date_fallback(F.col("dob"), CUSTOMER_DATE_FORMATS).alias("dob"),
         parse_date_fallback(F.col("updated_at"), CUSTOMER_DATE_FORMATS).alias("updated_at"),
     )
+
+
+def customer_history(df: DataFrame) -> DataFrame:
+    """Every distinct cleaned version of each customer, with its validity interval.
+
+    Versions are ordered by parsed ``updated_at`` (unparseable oldest);
+    ``valid_to`` is the next version's ``updated_at`` and the last version
+    is current.  A window per customer is safe here: its size is the
+    number of versions of one customer, not of transactions.
+    """
+    cleaned = df.where(F.col("customer_id").isNotNull()).select(
+        "customer_id",
+        "full_name",
+        normalize_text(F.col("email")).alias("email"),
+        customer_update_date(F.col("dob")).alias("dob"),
+        normalize_text(F.col("risk_category")).alias("risk_category"),
+        customer_update_date(F.col("updated_at")).alias("valid_from"),
+    ).distinct()
+    order = [F.col("valid_from").asc_nulls_first(), F.col("email").asc_nulls_first(),
+             F.col("risk_category").asc_nulls_first(), F.col("full_name").asc_nulls_first(), F.col("dob").asc_nulls_first()]
+    w = Window.partitionBy("customer_id").orderBy(*order)
+    versioned = cleaned.withColumns(
+        {"version": F.row_number().over(w), "valid_to": F.lead("valid_from").over(w), "_next": F.lead(F.lit(1)).over(w)}
+    )
+    return versioned.select(
+        "customer_id", "version", "full_name", "email", "dob", "risk_category", "valid_from", "valid_to",
+        F.col("_next").isNull().alias("is_current"),
+    )

@@ -484,3 +484,8 @@ def merchant_fraud_rate(spark: SparkSession, landed_root: str) -> DataFrame:
     return reports.merchant_fraud_rate(
         layers.transactions(), rule_flags(layers), model.current_labels(layers.landed("fraud_labels"))
     )
+
+
+def customer_history_scd2(spark: SparkSession, landed_root: str) -> DataFrame:
+    """Every version of each customer with its validity interval (type 2 history)."""
+    return cleaning.customer_history(Layers(spark, landed_root).landed("bank_customers"))
