@@ -66,28 +66,46 @@ def interval_join(
 
 
 def latest_event_within(
-    rows: DataFrame, events: DataFrame, key: str, ts: str, event_ts: str, width_us: int, out: str = "within"
+    rows: DataFrame,
+    events: DataFrame,
+    key: str,
+    ts: str,
+    event_ts: str,
+    width_us: int,
+    out: str = "within",
+    salts: int = 16,
+    row_id: str = "transaction_id",
 ) -> DataFrame:
     """Add ``out``: whether the same key has an event in ``[t - width_us, t]`` (an as-of lookup).
 
-    Rows and events share one window partitioned by key and time bucket;
-    each event is also copied into the next bucket, and each row takes the
-    latest event time at or before its own.  No row is paired with every
-    event, so a key with many events and rows costs a sort, not a product.
+    Rows and events share one window partitioned by key, time bucket and
+    salt; each row takes the latest event time at or before its own.  Rows
+    are spread over ``salts`` partitions by a hash of ``row_id``, and every
+    event is copied to each salt and to the next time bucket, so a key with
+    a huge number of rows on one day is split ``salts`` ways while the
+    (small) event side is replicated.  No row is paired with every event.
     """
     valid = rows.where(F.col(ts).isNotNull() & F.col(key).isNotNull())
-    own = valid.withColumn("_us", _micros(ts)).withColumn("_bucket", F.floor(F.col("_us") / F.lit(width_us)))
-    own = own.withColumn("_event_us", F.lit(None).cast("long")).withColumn("_own", F.lit(True))
-    ev = events.where(F.col(event_ts).isNotNull() & F.col(key).isNotNull()).select(
-        F.col(key), _micros(event_ts).alias("_us")
+    own = (
+        valid.withColumn("_us", _micros(ts))
+        .withColumn("_bucket", F.floor(F.col("_us") / F.lit(width_us)))
+        .withColumn("_salt", F.pmod(F.xxhash64(F.col(row_id)), F.lit(salts)).cast("int"))
+        .withColumn("_event_us", F.lit(None).cast("long"))
+        .withColumn("_own", F.lit(True))
     )
+    ev = events.where(F.col(event_ts).isNotNull() & F.col(key).isNotNull()).select(F.col(key), _micros(event_ts).alias("_us"))
     eb = F.floor(F.col("_us") / F.lit(width_us))
-    ev = ev.withColumn("_bucket", F.explode(F.array(eb, eb + 1))).withColumn("_event_us", F.col("_us")).withColumn("_own", F.lit(False))
+    ev = (
+        ev.withColumn("_bucket", F.explode(F.array(eb, eb + 1)))
+        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        .withColumn("_event_us", F.col("_us"))
+        .withColumn("_own", F.lit(False))
+    )
     both = own.unionByName(ev, allowMissingColumns=True)
-    w = Window.partitionBy(key, "_bucket").orderBy("_us").rangeBetween(Window.unboundedPreceding, 0)
+    w = Window.partitionBy(key, "_bucket", "_salt").orderBy("_us").rangeBetween(Window.unboundedPreceding, 0)
     latest = F.max("_event_us").over(w)
     flagged = both.withColumn(out, F.coalesce(latest >= F.col("_us") - F.lit(width_us), F.lit(False)))
-    return flagged.where("_own").drop("_us", "_bucket", "_event_us", "_own")
+    return flagged.where("_own").drop("_us", "_bucket", "_salt", "_event_us", "_own")
 
 
 def current_logins(logins: DataFrame) -> DataFrame:
