@@ -404,7 +404,13 @@ def score_all_transactions(spark: SparkSession, landed_root: str) -> DataFrame:
 
 
 def _zscore_labelled(layers: Layers) -> DataFrame:
-    z = facts.amount_zscore(layers.gold()).select("transaction_id", "zscore")
+    """Labelled rows with their z-score rounded to 9 decimals.
+
+    Mathematically equal scores (every two-amount account has z = ±1/√2)
+    differ in their last bits after floating-point arithmetic; rounding
+    makes them the ties the AUC counts one half.
+    """
+    z = facts.amount_zscore(layers.gold()).select("transaction_id", F.round("zscore", 9).alias("zscore"))
     lab = labelled(layers).select("transaction_id", "fraud_label")
     return z.join(lab, "transaction_id").where(F.col("zscore").isNotNull())
 

@@ -1,6 +1,7 @@
--- Exact AUC of the account z-score against current labels (ties count one half).
+-- Exact AUC of the account z-score (rounded to 9 decimals, so equal scores tie)
+-- against current labels, ties counting one half.
 WITH s AS (
-    SELECT z.zscore, l.fraud_label FROM txn_amount_zscore z
+    SELECT round(z.zscore, 9) AS zscore, l.fraud_label FROM txn_amount_zscore z
     JOIN labeled_gold_training_set l ON l.transaction_id = z.transaction_id WHERE z.zscore IS NOT NULL
 ),
 ranked AS (SELECT fraud_label, rank() OVER (ORDER BY zscore) AS r, count(*) OVER (PARTITION BY zscore) AS ties FROM s),
