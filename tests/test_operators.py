@@ -141,3 +141,28 @@ def test_apply_rules_counts_flags(spark):
     df = spark.createDataFrame([(1, None), (5, 3), (None, 9)], "a int, b int")
     out = signals.apply_rules(df, {"big_a": F.col("a") > 2, "big_b": F.col("b") > 2}).orderBy("b").collect()
     assert [(r["big_a"], r["big_b"], r["rules_fired"]) for r in out] == [(0, 0, 0), (1, 1, 2), (0, 1, 1)]
+
+
+def test_trailing_count_matches_brute_force(spark):
+    import random
+
+    rng = random.Random(7)
+    base = dt.datetime(2025, 3, 1)
+    day = 86_400
+
+    def near_edges():
+        # Made-up event times clustered on day and minute boundaries.
+        anchor = rng.choice([0, day, 2 * day, 3 * day]) + rng.choice([0, 60, 59, 61, -1, 1])
+        return base + dt.timedelta(seconds=anchor + rng.randint(-90, 90), microseconds=rng.choice([0, 1, 999_999]))
+
+    events = [(rng.choice(["K1", "K2"]), near_edges()) for _ in range(300)]
+    probes = [(f"P{i}", rng.choice(["K1", "K2", "K3"]), near_edges()) for i in range(120)]
+    ev = spark.createDataFrame(events, "k string, ts timestamp")
+    pr = spark.createDataFrame(probes, "pid string, k string, ts timestamp")
+    width = dt.timedelta(hours=24)
+    for inclusive in (True, False):
+        got = signals.count_in_trailing_window(pr, ev, "k", "ts", "ts", 24 * signals.HOUR_US, "n", include_upper=inclusive)
+        got = {r["pid"]: r["n"] for r in got.collect()}
+        for pid, k, t in probes:
+            want = sum(1 for ek, et in events if ek == k and t - width <= et and (et <= t if inclusive else et < t))
+            assert got[pid] == want, (pid, inclusive)

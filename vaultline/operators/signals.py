@@ -1,13 +1,11 @@
 """Fraud signals beyond the high-value rule, as batch operators.
 
-Time-range rules ("failures in the trailing 24 hours") are evaluated with
-a bucketed window: events are partitioned by key *and* time bucket of the
-window's width, and each event is also copied into the next bucket as
-context.  Every window frame then lies inside one partition, so a key with
-a huge number of events is split across buckets instead of being sorted
-whole in one task, at the cost of one extra copy of the counted events.
-Interval matches between two tables (a transaction within a day after a
-login) use the same buckets as an equi-join key.
+Time-range rules ("failures in the trailing 24 hours") never sort one
+key's events in one task.  Counts split the window into whole minutes
+(from per-minute counts) and two partial boundary minutes; as-of lookups
+partition by key, day and a salt, replicating the small event side; and
+interval matches between two tables (a transaction within a day after a
+login) use day buckets as an equi-join key.
 """
 
 from __future__ import annotations
@@ -27,26 +25,73 @@ def _micros(ts: str) -> Column:
     return F.unix_micros(F.col(ts))
 
 
-def trailing_sum(
-    df: DataFrame, key: str, ts: str, width_us: int, value: str, upper_us: int = 0, out: str = "trailing"
-) -> DataFrame:
-    """Add ``out``: per row, the sum of ``value`` over rows of the same key
-    whose time lies in ``[t - width_us, t + upper_us]`` (``upper_us`` ≤ 0).
+MINUTE_US = 60_000_000
+
 
-    Rows with a NULL time or key get no partner and a NULL sum.
+def count_in_trailing_window(
+    probes: DataFrame,
+    events: DataFrame,
+    key: str,
+    probe_ts: str,
+    event_ts: str,
+    width_us: int,
+    out: str,
+    include_upper: bool = True,
+    grain_us: int = MINUTE_US,
+) -> DataFrame:
+    """Add ``out`` to every probe: events of the same key with time in
+    ``[t - width_us, t]`` (or ``[t - width_us, t)`` without ``include_upper``).
+
+    The window is split into whole grains (minutes) strictly inside it and
+    the two partial grains at its ends.  Whole grains come from per-minute
+    event counts, summed once per (key, probe minute); each partial grain
+    is counted against the raw events of that one minute.  Every window
+    partition therefore holds at most one key's minutes of two days, or
+    one key's events of one minute: a key with a huge number of events is
+    never sorted whole in one task.  Probes with a NULL key or time get
+    NULL.
     """
-    valid = df.where(F.col(ts).isNotNull() & F.col(key).isNotNull())
-    own = valid.withColumn("_us", _micros(ts)).withColumn("_bucket", F.floor(F.col("_us") / F.lit(width_us)))
-    own = own.withColumn("_own", F.lit(True))
-    context = (
-        own.where(F.col(value) != 0)
-        .select(key, "_us", value, (F.col("_bucket") + 1).alias("_bucket"))
-        .withColumn("_own", F.lit(False))
+    if width_us % grain_us:
+        raise ValueError("the window width must be a whole number of grains")
+    k = width_us // grain_us
+    ev = events.where(F.col(key).isNotNull() & F.col(event_ts).isNotNull()).select(
+        F.col(key), _micros(event_ts).alias("_x")
+    ).withColumn("_m", F.floor(F.col("_x") / F.lit(grain_us)))
+    valid = probes.where(F.col(key).isNotNull() & F.col(probe_ts).isNotNull())
+    pr = valid.withColumn("_x", _micros(probe_ts)).withColumn("_m", F.floor(F.col("_x") / F.lit(grain_us)))
+
+    # Whole minutes strictly inside the window, per (key, probe minute).
+    per_minute = ev.groupBy(key, "_m").agg(F.count(F.lit(1)).alias("_n"))
+    b = F.floor(F.col("_m") / F.lit(k))
+    counts = per_minute.withColumn("_bucket", F.explode(F.array(b, b + 1))).withColumn("_probe", F.lit(False))
+    wanted = pr.select(key, "_m").distinct().withColumn("_n", F.lit(0)).withColumn("_bucket", b).withColumn("_probe", F.lit(True))
+    inner_w = Window.partitionBy(key, "_bucket").orderBy("_m").rangeBetween(-(k - 1), -1)
+    inner = (
+        counts.unionByName(wanted)
+        .withColumn("_inner", F.sum("_n").over(inner_w))
+        .where("_probe")
+        .select(key, "_m", "_inner")
     )
-    both = own.unionByName(context, allowMissingColumns=True)
-    w = Window.partitionBy(key, "_bucket").orderBy("_us").rangeBetween(-width_us, upper_us)
-    summed = both.withColumn(out, F.sum(F.col(value)).over(w))
-    return summed.where("_own").drop("_us", "_bucket", "_own")
+
+    def partial(rows: DataFrame, shift_us: int, lower: bool) -> DataFrame:
+        """Events in the probe's (shifted) minute on one side of the probe's (shifted) time."""
+        tagged = rows.withColumn("_x", F.col("_x") + F.lit(shift_us)).withColumn(
+            "_m", F.floor(F.col("_x") / F.lit(grain_us))
+        ).withColumn("_event", F.lit(0)).withColumn("_own", F.lit(True))
+        both = tagged.unionByName(ev.withColumn("_event", F.lit(1)).withColumn("_own", F.lit(False)), allowMissingColumns=True)
+        if lower:
+            frame = (0, Window.unboundedFollowing)
+        else:
+            frame = (Window.unboundedPreceding, 0 if include_upper else -1)
+        w = Window.partitionBy(key, "_m").orderBy("_x").rangeBetween(*frame)
+        return both.withColumn("_c", F.coalesce(F.sum("_event").over(w), F.lit(0))).where("_own").drop("_event", "_own")
+
+    pr = partial(pr, 0, lower=False).withColumnRenamed("_c", "_upper_part")
+    pr = partial(pr, -width_us, lower=True).withColumnRenamed("_c", "_lower_part")
+    pr = pr.withColumn("_x", F.col("_x") + F.lit(width_us)).withColumn("_m", F.floor(F.col("_x") / F.lit(grain_us)))
+    joined = pr.join(inner, [key, "_m"], "left")
+    total = F.coalesce(F.col("_inner"), F.lit(0)) + F.col("_upper_part") + F.col("_lower_part")
+    return joined.withColumn(out, total.cast("bigint")).drop("_x", "_m", "_inner", "_upper_part", "_lower_part")
 
 
 def interval_join(
@@ -118,10 +163,8 @@ def failed_login_burst(logins: DataFrame, hours: int = 24, threshold: int = 3) -
 
     ``logins`` must hold one row per ``login_id``; a NULL ``success`` is not a failure.
     """
-    failures = logins.where(F.col("success") == F.lit(False)).select(
-        "login_id", "customer_id", "login_ts", F.lit(1).alias("_one")
-    )
-    counted = trailing_sum(failures, "customer_id", "login_ts", hours * HOUR_US, "_one", 0, "failures_24h")
+    failures = logins.where(F.col("success") == F.lit(False)).select("login_id", "customer_id", "login_ts")
+    counted = count_in_trailing_window(failures, failures, "customer_id", "login_ts", "login_ts", hours * HOUR_US, "failures_24h")
     return counted.where(F.col("failures_24h") >= threshold).select(
         "login_id", "customer_id", "login_ts", F.col("failures_24h").cast("bigint").alias("failures_24h")
     )
@@ -129,11 +172,12 @@ def failed_login_burst(logins: DataFrame, hours: int = 24, threshold: int = 3) -
 
 def suspect_logins(logins: DataFrame, hours: int = 24, threshold: int = 3) -> DataFrame:
     """Successful logins preceded by ``threshold`` or more failures in ``[t - hours, t)``."""
-    marked = logins.where(F.col("success").isNotNull()).select(
-        "login_id", "customer_id", "login_ts", "success", F.when(F.col("success"), 0).otherwise(1).alias("_fail")
+    successes = logins.where(F.col("success") == F.lit(True)).select("login_id", "customer_id", "login_ts")
+    failures = logins.where(F.col("success") == F.lit(False)).select("customer_id", "login_ts")
+    counted = count_in_trailing_window(
+        successes, failures, "customer_id", "login_ts", "login_ts", hours * HOUR_US, "failures_before", include_upper=False
     )
-    counted = trailing_sum(marked, "customer_id", "login_ts", hours * HOUR_US, "_fail", -1, "failures_before")
-    return counted.where(F.col("success") & (F.col("failures_before") >= threshold)).select(
+    return counted.where(F.col("failures_before") >= threshold).select(
         "login_id", "customer_id", "login_ts", F.col("failures_before").cast("bigint").alias("failures_before")
     )
 
