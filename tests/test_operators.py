@@ -166,3 +166,22 @@ def test_trailing_count_matches_brute_force(spark):
         for pid, k, t in probes:
             want = sum(1 for ek, et in events if ek == k and t - width <= et and (et <= t if inclusive else et < t))
             assert got[pid] == want, (pid, inclusive)
+
+
+def test_gold_does_not_depend_on_partitioning(spark, sf001):
+    from vaultline.operators.cleaning import clean_accounts, clean_customers
+    from vaultline.sources.tables import read_landed
+
+    txns = read_landed(spark, sf001, "bank_txns")
+    accounts = clean_accounts(read_landed(spark, sf001, "bank_accounts"))
+    customers = clean_customers(read_landed(spark, sf001, "bank_customers"))
+    a = facts.gold_fact(clean_transactions(txns), accounts, customers)
+    b = facts.gold_fact(clean_transactions(txns.repartition(11)), accounts.repartition(3), customers.repartition(5))
+
+    def key(df):
+        return sorted(
+            (tuple(round(v, 9) if isinstance(v, float) else v for v in r) for r in df.collect()),
+            key=lambda t: tuple(str(x) for x in t),
+        )
+
+    assert key(a) == key(b)
