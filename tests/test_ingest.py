@@ -86,3 +86,23 @@ def test_duplicate_files_point_to_the_earliest_copy(spark):
 def test_first_file_headers(spark):
     out = [(r["position"], r["column_name"]) for r in landing.first_file_headers(_files(spark)).orderBy("position").collect()]
     assert out == list(enumerate(PINNED, start=1))
+
+
+def test_replayed_batch_after_a_crash_adds_no_duplicates(spark):
+    run = new_run_dir(spark, "test-replay")
+    raw = os.path.join(run, "raw")
+    _write(raw, FILES, dt.datetime(2025, 1, 1))
+    spec = SourceSpec("transactions", raw, os.path.join(run, "bronze"))
+    ingest_source(spark, spec, PINNED)
+    before = sorted(tuple(r) for r in read_bronze(spark, spec).drop("_rescued_data").collect())
+    # Forget that the last micro-batch was committed, as if the job died after
+    # writing its rows: the restart replays that batch with the same id.
+    commits = os.path.join(spec.checkpoint, "commits")
+    last = max((n for n in os.listdir(commits) if n.isdigit()), key=int)
+    for name in (last, f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.remove(os.path.join(commits, name))
+    ingest_source(spark, spec, PINNED)
+    after = sorted(tuple(r) for r in read_bronze(spark, spec).drop("_rescued_data").collect())
+    assert after == before
+    assert [r["batch_id"] for r in ingest_history(spark, spec).collect()] == [0, 1, 2]
