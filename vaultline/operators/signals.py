@@ -38,9 +38,12 @@ def count_in_trailing_window(
     out: str,
     include_upper: bool = True,
     grain_us: int = MINUTE_US,
+    value: str | None = None,
 ) -> DataFrame:
     """Add ``out`` to every probe: events of the same key with time in
-    ``[t - width_us, t]`` (or ``[t - width_us, t)`` without ``include_upper``).
+    ``[t - width_us, t]`` (or ``[t - width_us, t)`` without ``include_upper``),
+    counted, or summed over the events' ``value`` column when one is given
+    (NULL values add nothing).
 
     The window is split into whole grains (minutes) strictly inside it and
     the two partial grains at its ends.  Whole grains come from per-minute
@@ -54,17 +57,19 @@ def count_in_trailing_window(
     if width_us % grain_us:
         raise ValueError("the window width must be a whole number of grains")
     k = width_us // grain_us
+    weight = F.coalesce(F.col(value).cast("double"), F.lit(0.0)) if value else F.lit(1)
     ev = events.where(F.col(key).isNotNull() & F.col(event_ts).isNotNull()).select(
-        F.col(key), _micros(event_ts).alias("_x")
+        F.col(key), _micros(event_ts).alias("_x"), weight.alias("_w")
     ).withColumn("_m", F.floor(F.col("_x") / F.lit(grain_us)))
     valid = probes.where(F.col(key).isNotNull() & F.col(probe_ts).isNotNull())
     pr = valid.withColumn("_x", _micros(probe_ts)).withColumn("_m", F.floor(F.col("_x") / F.lit(grain_us)))
 
     # Whole minutes strictly inside the window, per (key, probe minute).
-    per_minute = ev.groupBy(key, "_m").agg(F.count(F.lit(1)).alias("_n"))
+    per_minute = ev.groupBy(key, "_m").agg(F.sum("_w").alias("_n"))
     b = F.floor(F.col("_m") / F.lit(k))
     counts = per_minute.withColumn("_bucket", F.explode(F.array(b, b + 1))).withColumn("_probe", F.lit(False))
-    wanted = pr.select(key, "_m").distinct().withColumn("_n", F.lit(0)).withColumn("_bucket", b).withColumn("_probe", F.lit(True))
+    wanted = pr.select(key, "_m").distinct().withColumn("_n", F.lit(0).cast(per_minute.schema["_n"].dataType))
+    wanted = wanted.withColumn("_bucket", b).withColumn("_probe", F.lit(True))
     inner_w = Window.partitionBy(key, "_bucket").orderBy("_m").rangeBetween(-(k - 1), -1)
     inner = (
         counts.unionByName(wanted)
@@ -77,8 +82,9 @@ def count_in_trailing_window(
         """Events in the probe's (shifted) minute on one side of the probe's (shifted) time."""
         tagged = rows.withColumn("_x", F.col("_x") + F.lit(shift_us)).withColumn(
             "_m", F.floor(F.col("_x") / F.lit(grain_us))
-        ).withColumn("_event", F.lit(0)).withColumn("_own", F.lit(True))
-        both = tagged.unionByName(ev.withColumn("_event", F.lit(1)).withColumn("_own", F.lit(False)), allowMissingColumns=True)
+        ).withColumn("_event", F.lit(0).cast(ev.schema["_w"].dataType)).withColumn("_own", F.lit(True))
+        events_side = ev.withColumn("_event", F.col("_w")).drop("_w").withColumn("_own", F.lit(False))
+        both = tagged.unionByName(events_side, allowMissingColumns=True)
         if lower:
             frame = (0, Window.unboundedFollowing)
         else:
@@ -91,7 +97,8 @@ def count_in_trailing_window(
     pr = pr.withColumn("_x", F.col("_x") + F.lit(width_us)).withColumn("_m", F.floor(F.col("_x") / F.lit(grain_us)))
     joined = pr.join(inner, [key, "_m"], "left")
     total = F.coalesce(F.col("_inner"), F.lit(0)) + F.col("_upper_part") + F.col("_lower_part")
-    return joined.withColumn(out, total.cast("bigint")).drop("_x", "_m", "_inner", "_upper_part", "_lower_part")
+    result = total.cast("double") if value else total.cast("bigint")
+    return joined.withColumn(out, result).drop("_x", "_m", "_inner", "_upper_part", "_lower_part")
 
 
 def interval_join(
@@ -326,3 +333,30 @@ def fraud_rule_flags(
         "flag_failed_logins": F.col("_burst"),
     }
     return apply_rules(joined, rules).select("transaction_id", "account_id", *rules.keys(), "rules_fired")
+
+
+def amount_velocity(txns: DataFrame, hours: int = 1, factor: float = 3.0, min_count: int = 3) -> DataFrame:
+    """Transactions after which the account's amount in the trailing ``hours`` exceeds
+    ``factor`` times its mean amount per active hour, with at least ``min_count``
+    transactions in that window.
+
+    The mean per active hour is the account's total amount over the number
+    of distinct UTC hours with a transaction.  Trailing sums and counts use
+    the same minute decomposition as the login rules, so a busy account is
+    never summed in one task.
+    """
+    rows = txns.where(F.col("account_id").isNotNull() & F.col("txn_ts").isNotNull() & F.col("amount").isNotNull()).select(
+        "transaction_id", "account_id", "txn_ts", "amount"
+    )
+    width = hours * HOUR_US
+    summed = count_in_trailing_window(rows, rows, "account_id", "txn_ts", "txn_ts", width, "trailing_amount", value="amount")
+    counted = count_in_trailing_window(summed, rows, "account_id", "txn_ts", "txn_ts", width, "trailing_count")
+    hour = F.floor(F.unix_micros("txn_ts") / F.lit(HOUR_US))
+    baseline = rows.groupBy("account_id").agg(
+        (F.sum("amount") / F.countDistinct(hour)).alias("mean_hourly_amount")
+    )
+    out = counted.join(baseline, "account_id")
+    hit = (F.col("trailing_count") >= min_count) & (F.col("trailing_amount") > F.lit(factor) * F.col("mean_hourly_amount"))
+    return out.where(hit).select(
+        "transaction_id", "account_id", "txn_ts", "amount", "trailing_amount", "trailing_count", "mean_hourly_amount"
+    )

@@ -495,3 +495,8 @@ def merchant_fraud_rate(spark: SparkSession, landed_root: str) -> DataFrame:
 def customer_history_scd2(spark: SparkSession, landed_root: str) -> DataFrame:
     """Every version of each customer with its validity interval (type 2 history)."""
     return cleaning.customer_history(Layers(spark, landed_root).landed("bank_customers"))
+
+
+def amount_velocity(spark: SparkSession, landed_root: str) -> DataFrame:
+    """Transactions closing a trailing hour whose amount far exceeds the account's hourly mean."""
+    return signals.amount_velocity(Layers(spark, landed_root).transactions())
