@@ -8,8 +8,9 @@
 3. From each block only a spanning forest of the most similar pairs goes on to
    exact verification on full sets, so that a large group of near copies costs
    as many pairs as it has members.  Its verified links join most of each group.
-4. The surviving pairs that these links do not already connect follow in a
-   second pass, so no link between different components is lost.
+4. A second pass with longer signatures, of the documents that had a possible
+   partner, finds all surviving pairs that these links do not already connect,
+   so no link between different components is lost.
 """
 
 from __future__ import annotations
@@ -20,7 +21,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType
 
 from vaultline.llm.bloom import possible_hits
 from vaultline.llm.components import connected_components
@@ -31,8 +31,8 @@ from vaultline.llm.tables import RunTables, utf8
 SIMILAR = 75
 #: 32 bands of 4 minima: sets of similarity 0.75 share a bucket but 5 times in a million.
 BANDS, BAND_MINIMA = 32, 4
-#: Minima compared at most, and in each batch.
-MINIMA, BATCH = 256, 32
+#: Minima of every document, those of documents with a possible partner, and of each batch compared.
+MINIMA, LONG_MINIMA, BATCH = 256, 1024, 32
 #: Probability of giving up a pair that is similar enough.
 MISS = 1e-5
 #: Members of a bucket that one task compares with as many others.
@@ -56,6 +56,11 @@ def least_matches(n: int) -> int:
     return n
 
 
+def _packed(minima: np.ndarray) -> bytes:
+    """A byte of each minimum; unequal minima rarely share it."""
+    return (minima * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8).tobytes()
+
+
 def _sketches():
     @F.arrow_udf("struct<n_shingles:bigint,print:binary,bands:array<bigint>,signature:binary>")
     def sketch(texts: pa.Array) -> pa.Array:
@@ -72,7 +77,7 @@ def _sketches():
             for k in range(BAND_MINIMA):
                 keys = mix(keys + minima[: BANDS * BAND_MINIMA].reshape(BANDS, BAND_MINIMA)[:, k])
             prints.append(sums.tobytes()), bands.append(keys.view(np.int64))
-            signatures.append((minima * np.uint32(0x9E3779B1) >> np.uint32(24)).astype(np.uint8).tobytes())
+            signatures.append(_packed(minima))
         return pa.StructArray.from_arrays(
             [pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(bands, pa.list_(pa.int64())), pa.array(signatures, pa.binary())],
             ["n_shingles", "print", "bands", "signature"],
@@ -86,7 +91,7 @@ def _survivors(signatures: np.ndarray, sizes: np.ndarray, a: np.ndarray, b: np.n
     fit = 100 * np.minimum(sizes[a], sizes[b]) >= SIMILAR * np.maximum(sizes[a], sizes[b])
     a, b = a[fit], b[fit]
     agreed = np.zeros(len(a), dtype=np.int32)
-    for start in range(0, MINIMA, BATCH):
+    for start in range(0, signatures.shape[1], BATCH):
         part = signatures[:, start : start + BATCH]
         agreed += (part[a] == part[b]).sum(axis=1, dtype=np.int32)
         alive = agreed >= least_matches(start + BATCH)
@@ -113,7 +118,7 @@ def _compare(spanning: bool):
     def compare(block: pa.Table) -> pa.Table:
         block = block.sort_by("rep")
         ids, side, component = (block[c].to_numpy() for c in ("rep", "side", "component"))
-        signatures = np.frombuffer(b"".join(block["signature"].to_pylist()), dtype=np.uint8).reshape(-1, MINIMA)
+        signatures = np.frombuffer(b"".join(block["signature"].to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
         low, high = block["low"][0].as_py(), block["high"][0].as_py()
         if low == high:
             a, b = np.triu_indices(len(ids), 1)
@@ -175,18 +180,20 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     involved = first.select(F.col("a").alias("rep")).union(first.select(F.col("b").alias("rep"))).distinct()
     involved = tables.store("involved", involved)
 
-    @F.arrow_udf("array<bigint>")
-    def shingles(texts: pa.Array) -> pa.Array:
-        rows = [s.view(np.int64) for s in shingle_sets(utf8(texts))]
-        return pa.array(rows, pa.list_(pa.int64()))
+    @F.arrow_udf("struct<shingles:array<bigint>,signature:binary>")
+    def full_set(texts: pa.Array) -> pa.Array:
+        hasher, rows = MinHasher(LONG_MINIMA, seed=2), list(shingle_sets(utf8(texts)))
+        sets = pa.array([s.view(np.int64) for s in rows], pa.list_(pa.int64()))
+        return pa.StructArray.from_arrays([sets, pa.array([_packed(hasher.signature(s)) for s in rows], pa.binary())], ["shingles", "signature"])
 
     texts = possible_hits(docs.select(F.col("doc_id").cast("long").alias("rep"), "text").where("rep is not null"), involved, "rep")
-    sets = tables.store("sets", texts.join(involved, "rep").select("rep", shingles("text").alias("shingles")))
+    sets = tables.store("sets", texts.join(involved, "rep").select("rep", full_set("text").alias("s")).select("rep", "s.*"))
     links = tables.store("links", _verified(first, sets))
     joined = connected_components(links, tables, "joined")
 
-    labelled = classes.join(involved, "rep", "left_semi").join(joined.withColumnRenamed("node", "rep"), "rep", "left")
-    labelled = tables.store("labelled", labelled.select("rep", "n_shingles", "signature", F.coalesce("component", "rep").alias("component")))
+    labelled = sets.join(joined.withColumnRenamed("node", "rep"), "rep", "left")
+    labelled = labelled.select("rep", F.size("shingles").alias("n_shingles"), "signature", F.coalesce("component", "rep").alias("component"))
+    labelled = tables.store("labelled", labelled.dropDuplicates(["rep"]))
     second = _candidates(members.where("members > 2"), labelled, False).join(first, ["a", "b"], "left_anti")
     more = tables.store("more-links", _verified(second, sets))
     components = joined if more.isEmpty() else connected_components(links.unionByName(more), tables, "components")
