@@ -28,7 +28,7 @@ LONGS = ArrayType(LongType())
 MINIMA = 96
 #: Bits of the filter of item shingles for each shingle, and the most shingles
 #: one filter takes (32 MB); more items are searched in several parts.
-FILTER_BITS, FILTER_SHINGLES = 16, 1 << 24
+FILTER_BITS, FILTER_SHINGLES = 256, 1 << 20
 
 
 def _size_class(n: int) -> int:
