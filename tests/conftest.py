@@ -8,7 +8,6 @@ from the ``TEST_DATA_DIR`` environment variable.
 from __future__ import annotations
 
 import os
-import tempfile
 
 import pytest
 
@@ -25,8 +24,6 @@ def data_dir() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[4]", "vaultline-tests", shuffle_partitions=4)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="vaultline-tests-"))
     yield session
 
 

@@ -25,6 +25,11 @@ def _orderable(dt: DataType) -> bool:
 
 def _pick(df: DataFrame, keys: list[str] | str, order: Column | None, largest: bool) -> DataFrame:
     keys = [keys] if isinstance(keys, str) else list(keys)
+    if all(_orderable(f.dataType) for f in df.schema.fields):
+        # One struct serves as value and tie-break, so every row travels once.
+        row = F.struct((order if order is not None else F.lit(0)).alias("_order"), F.struct(*df.columns).alias("row"))
+        best = (F.max if largest else F.min)(row)
+        return df.groupBy(*[F.col(k).alias(f"_key{i}") for i, k in enumerate(keys)]).agg(best.alias("best")).select("best.row.*")
     row = F.struct(*[F.col(c) for c in df.columns])
     tie_break = [F.col(f.name) for f in df.schema.fields if _orderable(f.dataType)]
     rank = F.struct(*(([order.alias("ord")] if order is not None else []) + tie_break))

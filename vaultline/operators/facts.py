@@ -90,8 +90,12 @@ def account_features(txns: DataFrame, keep_null_key: bool = False) -> DataFrame:
 
 
 def high_value_condition(amount: Column, mean: Column, std: Column, k: float = 2.0) -> Column:
-    """``amount > mean + k·std``, strictly; NULL when anything is NULL."""
-    return amount > mean + F.lit(k) * std
+    """``amount > mean + k·std``, strictly; NULL when anything is NULL.
+
+    Without any deviation no amount stands out: the mean of equal amounts may
+    be rounded to slightly less than each of them.
+    """
+    return (std > 0) & (amount > mean + F.lit(k) * std)
 
 
 def attach_account_features(fact: DataFrame, features: DataFrame) -> DataFrame:
@@ -102,12 +106,15 @@ def attach_account_features(fact: DataFrame, features: DataFrame) -> DataFrame:
 def gold_fact(txns: DataFrame, accounts: DataFrame, customers: DataFrame, k: float = 2.0) -> DataFrame:
     """Gold fact: cleaned transactions, attributes, account statistics, high-value flag.
 
-    The statistics depend only on transactions, so they are aggregated from
-    the cleaned transactions directly and joined back on ``account_id``.
+    Statistics, account and owner are first joined into one row per account
+    (also for accounts known only from transactions), so the transactions
+    themselves are joined, and shuffled by account, just once.
     """
-    fact = fact_transactions(txns, accounts, customers)
-    features = account_features(txns)
-    gold = attach_account_features(fact, features).withColumn(
+    owners = customers.select(F.col("customer_id").alias("_owner"), "dob", "risk_category")
+    known = join_accounts(account_features(txns), accounts).join(owners, F.col("a_customer_id") == F.col("_owner"), "left")
+    known = known.select("account_id", "account_type", "status", F.col("_owner").alias("customer_id"), "dob", "risk_category", "avg_txn_amount", "stddev_txn_amount", "txn_count")
+    fact = txns.select("transaction_id", "account_id", "txn_date", "amount", "txn_type")
+    gold = fact.join(known, "account_id", "left").withColumn(
         "is_high_value",
         conditional_flag(high_value_condition(F.col("amount"), F.col("avg_txn_amount"), F.col("stddev_txn_amount"), k)),
     )
@@ -119,9 +126,13 @@ def amount_zscore(gold: DataFrame) -> DataFrame:
 
     NULL when the amount or a statistic is NULL, or the deviation is 0.
     """
+    return gold.select("transaction_id", "account_id", "amount", zscore().alias("zscore"))
+
+
+def zscore() -> Column:
+    """The score of :func:`amount_zscore` as a column of gold rows."""
     std = F.col("stddev_txn_amount")
-    z = F.when(std != 0, (F.col("amount") - F.col("avg_txn_amount")) / std)
-    return gold.select("transaction_id", "account_id", "amount", z.alias("zscore"))
+    return F.when(std != 0, (F.col("amount") - F.col("avg_txn_amount")) / std)
 
 
 def high_value_by_customer(gold: DataFrame, k: float = 2.0) -> DataFrame:

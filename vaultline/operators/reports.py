@@ -107,16 +107,27 @@ def clients_by_country(clients: DataFrame) -> DataFrame:
     )
 
 
-def late_arrival_report(raw_txns: DataFrame, late_hours: float = 24.0, accuracy: int = 10000) -> DataFrame:
-    """Per UTC day of ``txn_ts``: rows, rows later than ``late_hours``, largest and ~99th percentile lateness."""
+def late_arrival_report(raw_txns: DataFrame, late_hours: float = 24.0) -> DataFrame:
+    """Per UTC day of ``txn_ts``: rows, rows later than ``late_hours``, largest and 99th percentile lateness.
+
+    The percentile is exact: counts per minute of lateness tell the minute
+    that holds it, and only that minute's rows are ranked.
+    """
     lateness = (F.unix_micros("ingested_at") - F.unix_micros("txn_ts")) / F.lit(3_600_000_000.0)
     rows = raw_txns.where(F.col("txn_ts").isNotNull()).select(utc_date("txn_ts").alias("txn_day"), lateness.alias("h"))
-    return rows.groupBy("txn_day").agg(
+    days = rows.groupBy("txn_day").agg(
         F.count(F.lit(1)).alias("rows"),
         _count_if(F.col("h") > late_hours).alias("late_rows"),
         F.max("h").alias("max_lateness_hours"),
-        F.percentile_approx("h", 0.99, accuracy).alias("p99_lateness_hours"),
+        F.ceil(F.count("h") * F.lit(0.99)).alias("_rank"),
     )
+    timed = rows.where(F.col("h").isNotNull()).withColumn("_minute", F.floor(F.col("h") * 60))
+    before = F.coalesce(F.sum("_n").over(Window.partitionBy("txn_day").orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    minutes = timed.groupBy("txn_day", "_minute").agg(F.count(F.lit(1)).alias("_n")).withColumn("_before", before)
+    holds = minutes.join(days.select("txn_day", "_rank"), "txn_day").where("_before < _rank and _rank <= _before + _n")
+    place = F.row_number().over(Window.partitionBy("txn_day").orderBy("h")) + F.col("_before")
+    found = timed.join(holds, ["txn_day", "_minute"]).withColumn("_place", place).where("_place = _rank")
+    return days.join(found.select("txn_day", F.col("h").alias("p99_lateness_hours")), "txn_day", "left").drop("_rank")
 
 
 def account_risk_summary(gold: DataFrame, flags: DataFrame) -> DataFrame:

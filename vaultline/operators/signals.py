@@ -85,11 +85,9 @@ def count_in_trailing_window(
         ).withColumn("_event", F.lit(0).cast(ev.schema["_w"].dataType)).withColumn("_own", F.lit(True))
         events_side = ev.withColumn("_event", F.col("_w")).drop("_w").withColumn("_own", F.lit(False))
         both = tagged.unionByName(events_side, allowMissingColumns=True)
-        if lower:
-            frame = (0, Window.unboundedFollowing)
-        else:
-            frame = (Window.unboundedPreceding, 0 if include_upper else -1)
-        w = Window.partitionBy(key, "_m").orderBy("_x").rangeBetween(*frame)
+        # Frames that only grow are summed once along the rows, in either direction of time.
+        time = -F.col("_x") if lower else F.col("_x")
+        w = Window.partitionBy(key, "_m").orderBy(time).rangeBetween(Window.unboundedPreceding, 0 if lower or include_upper else -1)
         return both.withColumn("_c", F.coalesce(F.sum("_event").over(w), F.lit(0))).where("_own").drop("_event", "_own")
 
     pr = partial(pr, 0, lower=False).withColumnRenamed("_c", "_upper_part")
@@ -194,9 +192,8 @@ def account_takeover_pattern(
 ) -> DataFrame:
     """Transactions of the customer's accounts within ``hours`` after a suspect login."""
     suspects = suspect_logins(logins, hours, threshold)
-    owned = txns.select("transaction_id", "account_id", "txn_ts", "amount").join(
-        accounts.where(F.col("customer_id").isNotNull()).select("account_id", "customer_id"), "account_id", "inner"
-    )
+    attacked = accounts.select("account_id", "customer_id").join(suspects.select("customer_id"), "customer_id", "left_semi")
+    owned = txns.select("transaction_id", "account_id", "txn_ts", "amount").join(attacked, "account_id")
     pairs = interval_join(suspects, owned, "customer_id", "login_ts", "txn_ts", hours * HOUR_US)
     return pairs.select(
         "login_id", "customer_id", "login_ts", "failures_before", "transaction_id", "account_id", "txn_ts", "amount"
@@ -309,22 +306,18 @@ def fraud_rule_flags(
     ``flag_failed_logins`` is set when the account's owner had a failed
     login burst in the ``hours`` before the transaction.
     """
-    base = gold.select("transaction_id", "account_id", "txn_date", "is_high_value").join(
-        txns.select(F.col("transaction_id").alias("_tid"), "txn_ts"),
-        F.col("transaction_id").eqNullSafe(F.col("_tid")),
-        "left",
-    ).drop("_tid")
+    base = gold.select("transaction_id", "account_id", "txn_date", "is_high_value")
     spike_days = spikes.select("account_id", "txn_date", F.lit(True).alias("_spike"))
     country_rows = new_country.select(F.col("transaction_id").alias("_nc_tid"), F.lit(True).alias("_new_country"))
-    owned = txns.where(F.col("txn_ts").isNotNull()).select("transaction_id", "account_id", "txn_ts").join(
-        accounts.where(F.col("customer_id").isNotNull()).select("account_id", "customer_id"), "account_id"
-    )
+    # Only accounts whose owner ever had a burst matter, usually a small part.
+    attacked = accounts.select("account_id", "customer_id").join(bursts.select("customer_id"), "customer_id", "left_semi")
+    owned = txns.where(F.col("txn_ts").isNotNull()).select("transaction_id", "account_id", "txn_ts").join(attacked, "account_id")
     after_burst = latest_event_within(owned, bursts, "customer_id", "txn_ts", "login_ts", hours * HOUR_US, "_burst")
     burst_txns = after_burst.where("_burst").select(F.col("transaction_id").alias("_bl_tid"), "_burst")
     joined = (
         base.join(spike_days, ["account_id", "txn_date"], "left")
-        .join(country_rows, F.col("transaction_id") == F.col("_nc_tid"), "left")
-        .join(burst_txns, F.col("transaction_id") == F.col("_bl_tid"), "left")
+        .join(country_rows, F.col("transaction_id").eqNullSafe(F.col("_nc_tid")) & F.col("_new_country"), "left")
+        .join(burst_txns, F.col("transaction_id").eqNullSafe(F.col("_bl_tid")) & F.col("_burst"), "left")
     )
     rules = {
         "flag_high_value": F.col("is_high_value") == 1,

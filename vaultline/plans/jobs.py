@@ -410,9 +410,8 @@ def _zscore_labelled(layers: Layers) -> DataFrame:
     differ in their last bits after floating-point arithmetic; rounding
     makes them the ties the AUC counts one half.
     """
-    z = facts.amount_zscore(layers.gold()).select("transaction_id", F.round("zscore", 9).alias("zscore"))
-    lab = labelled(layers).select("transaction_id", "fraud_label")
-    return z.join(lab, "transaction_id").where(F.col("zscore").isNotNull())
+    scored = labelled(layers).select("transaction_id", "fraud_label", F.round(facts.zscore(), 9).alias("zscore"))
+    return scored.where(F.col("zscore").isNotNull())
 
 
 def _auc_row(spark: SparkSession, rows: DataFrame, bins: int) -> DataFrame:

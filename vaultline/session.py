@@ -28,6 +28,10 @@ SESSION_SETTINGS = {
 }
 
 
+# Where the private folder of a local session is kept; Spark's own setting is fixed once the session runs.
+WORK_SETTING = "vaultline.work.dir"
+
+
 def build_session(master: str = "local[*]", app_name: str = "vaultline", shuffle_partitions: int = 8) -> SparkSession:
     """Create (or reuse) a session with the settings the jobs expect."""
     builder = (
@@ -59,13 +63,13 @@ def work_root(spark: SparkSession) -> str:
     checkpoint folder; on a cluster a missing setting is an error, because
     a machine-local folder would not survive the loss of an executor.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get(WORK_SETTING, None)
     if not root:
         master = spark.sparkContext.master
         if not master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs on a cluster")
         root = tempfile.mkdtemp(prefix="vaultline-")
-        spark.conf.set("spark.checkpoint.dir", root)
+        spark.conf.set(WORK_SETTING, root)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints"))
     return root

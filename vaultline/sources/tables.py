@@ -101,8 +101,8 @@ def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
 
 
 def overwrite_sink(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
-    """Replace the rows of the table at ``path``."""
-    writer = df.write.mode("overwrite").format(fmt)
+    """Replace all rows of the table at ``path``, those of partitions that ``df`` lacks included."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static").format(fmt)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
