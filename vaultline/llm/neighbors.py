@@ -20,10 +20,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PAGE_ROWS = 128
+PAGE_ROWS = 512
 FANOUT = 16
 #: Vectors in a shard, queries in a block, and regions, whose routing vectors the driver holds.
-SHARD_ROWS, BLOCK_ROWS, MAX_REGIONS = 16_384, 4_096, 64
+SHARD_ROWS, BLOCK_ROWS, MAX_REGIONS = 8_192, 4_096, 64
 
 
 @dataclass
@@ -33,7 +33,9 @@ class _Node:
     route: int = -1
     radius: float = 0.0
     rows: np.ndarray | None = None
+    vectors: np.ndarray | None = None
     children: list[_Node] = field(default_factory=list)
+    radii: np.ndarray | None = None
     parent_distance: np.ndarray | None = None
 
 
@@ -55,14 +57,17 @@ class MTree:
         away = self._distances(rows, route)
         node = _Node(route, float(away.max()))
         if len(rows) <= PAGE_ROWS:
-            node.rows, node.parent_distance = rows, away
+            node.rows, node.vectors, node.parent_distance = rows, self.vectors[rows], away
             return node
-        routes = rows[np.linspace(0, len(rows) - 1, FANOUT).astype(int)]
+        fanout = min(FANOUT, 2 * len(rows) // PAGE_ROWS)
+        routes = rows[np.linspace(0, len(rows) - 1, fanout).astype(int)]
         nearest = np.argmin(np.stack([self._distances(rows, r) for r in routes]), axis=0)
         if len(np.unique(nearest)) == 1:  # copies of one vector: any even cut is as good
-            nearest = np.arange(len(rows)) * FANOUT // len(rows)
+            nearest = np.arange(len(rows)) * fanout // len(rows)
         node.children = [self._build(rows[nearest == k], r) for k, r in enumerate(routes) if (nearest == k).any()]
-        node.parent_distance = self._distances(np.array([c.route for c in node.children]), route)
+        routes = np.array([c.route for c in node.children])
+        node.vectors, node.parent_distance = self.vectors[routes], self._distances(routes, route)
+        node.radii = np.array([c.radius for c in node.children])
         return node
 
     def search(self, query_id: int, query: np.ndarray, k: int, least: float | None = None) -> list[tuple[int, int]]:
@@ -81,19 +86,22 @@ class MTree:
             # Stored distances to the parent rule out entries before their own distance is computed.
             near = np.abs(away - node.parent_distance)
             if node.rows is None:
-                for k_child in np.flatnonzero(near - np.array([c.radius for c in node.children]) <= reach):
-                    child = node.children[k_child]
-                    to_child = float(distance(self.vectors[child.route] @ query))
-                    self.computed += 1
+                possible = np.flatnonzero(near - node.radii <= reach)
+                self.computed += len(possible)
+                for i, to_child in zip(possible.tolist(), distance(node.vectors[possible] @ query).tolist(), strict=True):
+                    child = node.children[i]
                     if (lower := max(0.0, to_child - child.radius)) <= reach:
                         turn += 1
                         heapq.heappush(queue, (lower, turn, child, to_child))
                 continue
-            rows = node.rows[near <= reach]
-            scores = self.vectors[rows] @ query
+            possible = near <= reach
+            rows = node.rows[possible]
+            # With few rows ruled out, multiplying the page as it lies is cheaper than picking rows.
+            scores = node.vectors[possible] @ query if 2 * len(rows) < len(node.rows) else (node.vectors @ query)[possible]
             self.computed += len(rows)
             if len(best) == k:
-                rows, scores = rows[scores >= best[0][0]], scores[scores >= best[0][0]]
+                better = scores >= best[0][0]
+                rows, scores = rows[better], scores[better]
             for score, i in zip(scores.tolist(), self.ids[rows].tolist(), strict=True):
                 if i != query_id:
                     (heapq.heappush if len(best) < k else heapq.heappushpop)(best, (int(score), -i))
