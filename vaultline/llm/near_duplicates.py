@@ -35,8 +35,8 @@ BANDS, BAND_MINIMA = 32, 4
 MINIMA, LONG_MINIMA, BATCH = 256, 1024, 32
 #: Probability of giving up a pair that is similar enough.
 MISS = 1e-5
-#: Members of a bucket that one task compares with as many others.
-BLOCK = 256
+#: Members of a bucket that one task compares with as many others, and pairs compared at once.
+BLOCK, PAIRS_AT_ONCE = 1024, 1 << 16
 
 
 @cache
@@ -127,7 +127,9 @@ def _compare(spanning: bool):
         if not spanning:
             apart = component[a] != component[b]
             a, b = a[apart], b[apart]
-        a, b, agreed = _survivors(signatures, block["n_shingles"].to_numpy(), a, b)
+        sizes, steps = block["n_shingles"].to_numpy(), range(0, max(1, len(a)), PAIRS_AT_ONCE)
+        parts = [_survivors(signatures, sizes, a[k : k + PAIRS_AT_ONCE], b[k : k + PAIRS_AT_ONCE]) for k in steps]
+        a, b, agreed = (np.concatenate(x) for x in zip(*parts, strict=True))
         if spanning:
             chosen = _forest(len(ids), a, b, agreed)
             a, b = a[chosen], b[chosen]
