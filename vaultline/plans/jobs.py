@@ -14,12 +14,12 @@ import json
 import logging
 import os
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pyspark.ml.classification import LogisticRegressionModel
 
-from vaultline.operators import cleaning, facts, model, quality, reports, sampling, signals
+from vaultline.operators import cleaning, facts, investigation, model, point_in_time, quality, reports, sampling, signals
 from vaultline.plans.layers import GOLD_TABLE, SILVER_SOURCES, Layers
 from vaultline.sources import landing
 from vaultline.session import work_root
@@ -237,8 +237,26 @@ def rule_flags(layers: Layers) -> DataFrame:
     return layers._tables["rule_flags"]
 
 
-def apply_fraud_rules(spark: SparkSession, landed_root: str) -> DataFrame:
-    return rule_flags(Layers(spark, landed_root))
+def apply_fraud_rules(spark: SparkSession, landed_root: str, more_rules: dict[str, Column] | None = None) -> DataFrame:
+    """One 0/1 flag per fraud rule and transaction, and the number fired.
+
+    ``more_rules`` adds rules by name, as conditions on the cleaned
+    transactions and their ``idle_since`` (see ``investigation.with_idle_since``).
+    """
+    layers = Layers(spark, landed_root)
+    return flags_with(layers, more_rules) if more_rules else rule_flags(layers)
+
+
+def flags_with(layers: Layers, more_rules: dict[str, Column]) -> DataFrame:
+    """The flags of all rules and of ``more_rules``, stored as a table and read back."""
+    flags = investigation.add_rules(rule_flags(layers), investigation.with_idle_since(layers.transactions()), more_rules)
+    return layers.write("rule_flags_with_trials", flags)
+
+
+def fraud_rule_trial(spark: SparkSession, landed_root: str, rules: dict[str, Column] | None = None) -> DataFrame:
+    """What new rules would flag, before they are enabled; by default night-time and wake-up transactions."""
+    layers, rules = Layers(spark, landed_root), rules or investigation.trial_rules()
+    return investigation.rule_trial(flags_with(layers, rules), model.current_labels(layers.landed("fraud_labels")), list(rules))
 
 
 def account_risk_summary(spark: SparkSession, landed_root: str) -> DataFrame:
@@ -434,6 +452,12 @@ def fraud_rate_by_segment(spark: SparkSession, landed_root: str) -> DataFrame:
     return reports.fraud_rate_by_segment(labelled(Layers(spark, landed_root)))
 
 
+def point_in_time_training_set(spark: SparkSession, landed_root: str) -> DataFrame:
+    """Labelled transactions with their account's statistics just before them."""
+    layers = Layers(spark, landed_root)
+    return point_in_time.point_in_time_features(layers.transactions(), model.current_labels(layers.landed("fraud_labels")))
+
+
 # --- landing files ------------------------------------------------------------
 
 
@@ -499,3 +523,19 @@ def customer_history_scd2(spark: SparkSession, landed_root: str) -> DataFrame:
 def amount_velocity(spark: SparkSession, landed_root: str) -> DataFrame:
     """Transactions closing a trailing hour whose amount far exceeds the account's hourly mean."""
     return signals.amount_velocity(Layers(spark, landed_root).transactions())
+
+
+def channel_shift(spark: SparkSession, landed_root: str) -> DataFrame:
+    """Accounts that suddenly use other channels than before."""
+    return investigation.channel_shift(Layers(spark, landed_root).transactions())
+
+
+def common_purchase_point(spark: SparkSession, landed_root: str) -> DataFrame:
+    """Merchants where many customers bought shortly before their first fraud."""
+    layers = Layers(spark, landed_root)
+    return investigation.common_purchase_point(layers.transactions(), model.current_labels(layers.landed("fraud_labels")))
+
+
+def login_attack_rings(spark: SparkSession, landed_root: str) -> DataFrame:
+    """Customers attacked from the same devices, in rings."""
+    return investigation.login_attack_rings(signals.current_logins(Layers(spark, landed_root).landed("logins")))
