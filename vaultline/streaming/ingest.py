@@ -18,12 +18,13 @@ from __future__ import annotations
 import json
 import os
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from vaultline.sources.landing import align_to_schema, file_lines, header_names
+from vaultline.sources.landing import align_to_schema, file_lines, first_line, header_names
 from vaultline.sources.tables import path_exists, qualified, read_text, write_text
 
 # The column list each raw source is pinned to, in order.
@@ -79,10 +80,10 @@ def landing_files_batch(spark: SparkSession, spec: SourceSpec) -> DataFrame:
 
 
 def infer_first_file_schema(spark: SparkSession, spec: SourceSpec) -> list[str]:
-    """Sanitised header names of the source's first file (by arrival, then name)."""
+    """Sanitised header names of the source's first file (by arrival, then name), repeated ones once."""
     files = landing_files_batch(spark, spec)
     first = files.orderBy("arrived_at", "source_file").limit(1)
-    row = first.select(header_names(F.regexp_replace(F.split("content", "\n", 2)[0], "\r$", "")).alias("n")).first()
+    row = first.select(F.array_distinct(header_names(first_line(F.col("content")))).alias("n")).first()
     if row is None:
         raise FileNotFoundError(f"no landing file under {spec.source_dir}")
     return list(row["n"])
@@ -276,3 +277,31 @@ def rescued_fields(bronze: DataFrame) -> DataFrame:
     return entries.groupBy("source_file", "field").agg(
         F.count(F.lit(1)).alias("rows"), F.count("value").alias("non_null_rows")
     )
+
+
+def onboard_sources(spark: SparkSession, raw_root: str, bronze_root: str, names: list[str]) -> DataFrame:
+    """Ingest sources that have no prepared column list, and report their columns.
+
+    A source's first file fixes its schema, which is stored beside its bronze
+    table and kept by later runs; columns that only other files have go to
+    ``_rescued_data``.  Returns :func:`source_columns` of all sources.
+    """
+    failed = ingest_all_sources(spark, raw_root, bronze_root, dict.fromkeys(names)).where("error is not null").collect()
+    if failed:
+        raise RuntimeError("ingestion failed: " + "; ".join(f"{r['source']}: {r['error']}" for r in failed))
+    return reduce(DataFrame.unionByName, [source_columns(spark, SourceSpec(name, raw_root, bronze_root)) for name in names])
+
+
+def source_columns(spark: SparkSession, spec: SourceSpec) -> DataFrame:
+    """Per column name in any header of a source: whether the schema has it, its files, and bronze rows with a value."""
+    pinned = pin_schema(spark, spec)
+    headers = landing_files_batch(spark, spec).select(F.explode(F.array_distinct(header_names(first_line(F.col("content"))))).alias("column_name"))
+    files = headers.groupBy("column_name").agg(F.count(F.lit(1)).alias("files"))
+    bronze = read_bronze(spark, spec)
+    own = bronze.select(F.explode(F.create_map(*[x for c in pinned for x in (F.lit(c), F.col(c))])).alias("_name", "_value"))
+    values = own.unionByName(bronze.select(F.explode("_rescued_data").alias("_name", "_value")))
+    filled = values.groupBy("_name").agg(F.count("_value").alias("_filled"))
+    return files.join(filled, F.col("column_name") == F.col("_name"), "left").select(
+        F.lit(spec.name).alias("source"), "column_name", F.col("column_name").isin(pinned).alias("in_schema"),
+        "files", F.coalesce("_filled", F.lit(0)).cast("bigint").alias("filled_rows"),
+    )
