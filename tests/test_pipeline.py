@@ -5,8 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from vaultline.plans.pipeline import medallion_pipeline
+from vaultline.plans.pipeline import medallion_pipeline, reconcile_transaction_files, refresh, refresh_figures
 from vaultline.session import new_run_dir
+from vaultline.streaming.ingest import onboard_sources
 
 # Made-up landing files for the four sources; the second transactions file
 # re-sends T2 with a corrected amount and adds T4.
@@ -56,3 +57,26 @@ def test_reruns_and_split_loads_give_the_same_gold(spark):
     assert gold["T2"][3] == 12.5
     assert gold["T1"][5] == "savings" and gold["T1"][7] == "C1"
     assert gold["T3"][5] is None
+
+
+def test_every_line_of_a_transaction_file_is_accounted_for(spark):
+    run = new_run_dir(spark, "test-reconcile")
+    raw = os.path.join(run, "raw")
+    _write(raw, FIRST, dt.datetime(2025, 1, 1))
+    _write(raw, SECOND, dt.datetime(2025, 1, 3))
+    figures = refresh_figures(*refresh(spark, raw, os.path.join(run, "work"))).first()
+    assert tuple(figures) == (5, 8, 4, 3, 3, 0)
+    files = _rows(reconcile_transaction_files(spark, raw, os.path.join(run, "work")))
+    # The second file's T2 replaces that of the first.
+    assert files == [("rawdata/transactions/2025-01-01/t.csv", 3, 0, 0, 1, 2), ("rawdata/transactions/2025-01-03/t2.csv", 2, 0, 0, 0, 2)]
+
+
+def test_the_first_file_fixes_the_schema_of_a_new_source(spark):
+    run = new_run_dir(spark, "test-onboard")
+    raw = os.path.join(run, "raw")
+    _write(raw, FIRST, dt.datetime(2025, 1, 1))
+    _write(raw, SECOND, dt.datetime(2025, 1, 3))
+    columns = onboard_sources(spark, raw, os.path.join(run, "bronze"), ["transactions"]).collect()
+    found = {r.column_name: (r.in_schema, r.files, r.filled_rows) for r in columns}
+    assert len(found) == 8 and found.pop("transaction_id") == (True, 2, 5)
+    assert [v for v in found.values() if not v[0]] == [(False, 1, 2)]
