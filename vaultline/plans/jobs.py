@@ -1,15 +1,14 @@
 """Batch jobs over a folder of landed source tables.
 
 Each job takes a session and the folder holding the landed tables
-(``bank_txns.parquet``, ``bank_accounts.parquet`` ...), builds the layers
-it needs in a fresh run folder under the work root, and returns its
-result as a DataFrame.  Layer tables are written once and read back, so a
-job's final plan starts from stored silver and gold tables.
+(``bank_txns.parquet``, ``bank_accounts.parquet`` ...) and returns its
+result as a DataFrame.  The jobs named after a layer table replace it; the
+others read the stored layers, which are rebuilt first when landed files
+have changed (see :mod:`vaultline.plans.layers`).
 """
 
 from __future__ import annotations
 
-import hashlib
 import json
 import logging
 import os
@@ -20,14 +19,16 @@ from pyspark.sql import functions as F
 from pyspark.ml.classification import LogisticRegressionModel
 
 from vaultline.operators import cleaning, facts, investigation, model, point_in_time, quality, reports, sampling, signals
-from vaultline.plans.layers import GOLD_TABLE, SILVER_SOURCES, Layers
+from vaultline.plans.layers import GOLD_SOURCES, GOLD_TABLE, SILVER_SOURCES, Layers
 from vaultline.sources import landing
-from vaultline.session import work_root
-from vaultline.sources.tables import table_exists, table_row_count, table_scan, table_scan_retry, write_text
+from vaultline.sources.run_tables import RunTables
+from vaultline.sources.tables import table_row_count, table_scan, table_scan_retry, write_text
 from vaultline.streaming.ingest import SOURCE_SCHEMAS
 
 LANDED_SOURCES = ["bank_customers", "bank_accounts", "bank_txns", "bank_details"]
 
+MODEL = "fraud_model"
+
 logger = logging.getLogger(__name__)
 
 
@@ -36,31 +37,30 @@ logger = logging.getLogger(__name__)
 
 def silver_transactions(spark: SparkSession, landed_root: str) -> DataFrame:
     """Cleaned transactions, one per id, written to the silver layer."""
-    return Layers(spark, landed_root).transactions()
+    return Layers(spark, landed_root).silver("stg_transactions", refresh=True)
 
 
 def silver_customers(spark: SparkSession, landed_root: str) -> DataFrame:
     """Cleaned customers, latest version per id, written to the silver layer."""
-    return Layers(spark, landed_root).customers()
+    return Layers(spark, landed_root).silver("stg_customers", refresh=True)
 
 
 def silver_accounts(spark: SparkSession, landed_root: str) -> DataFrame:
     """Cleaned accounts, one per id, written to the silver layer."""
-    return Layers(spark, landed_root).accounts()
+    return Layers(spark, landed_root).silver("stg_accounts", refresh=True)
 
 
 def silver_clients(spark: SparkSession, landed_root: str) -> DataFrame:
     """Cleaned bank clients with lenient join dates, written to the silver layer."""
-    return Layers(spark, landed_root).clients()
+    return Layers(spark, landed_root).silver("stg_clients", refresh=True)
 
 
 def silver_layer_refresh(spark: SparkSession, landed_root: str, layers: Layers | None = None) -> DataFrame:
     """Rebuild the four silver tables and report their row and column counts."""
     layers = layers or Layers(spark, landed_root)
     rows = []
-    for table in ["stg_customers", "stg_accounts", "stg_transactions", "stg_clients"]:
-        source, cleaner = SILVER_SOURCES[table]
-        stored = layers.write(table, cleaner(layers.landed(source)))
+    for table in SILVER_SOURCES:
+        stored = layers.silver(table, refresh=True)
         rows.append(stored.agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(table).alias("table_name"), "row_count", F.lit(len(stored.columns)).alias("column_count")
         ))
@@ -76,12 +76,12 @@ def customer_dates_fallback(spark: SparkSession, landed_root: str) -> DataFrame:
 
 
 def quarantine_bad_transactions(spark: SparkSession, landed_root: str) -> DataFrame:
-    """Write usable transactions to silver and unusable ones, with reasons, to quarantine."""
+    """Write usable transactions to a silver table of their own and unusable ones, with reasons, to quarantine."""
     layers = Layers(spark, landed_root)
     marked = quality.split_transactions_for_quarantine(layers.landed("bank_txns"))
     marked = marked.checkpoint(eager=True)
     good = marked.where(F.size("reasons") == 0).drop("raw_amount", "raw_txn_date", "reasons")
-    layers.write("stg_transactions", good)
+    layers.write("stg_usable_transactions", good)
     bad = marked.where(F.size("reasons") > 0).select(
         "transaction_id", "account_id", "raw_amount", "raw_txn_date", "reasons"
     )
@@ -104,8 +104,8 @@ def duplicate_key_report(spark: SparkSession, landed_root: str) -> DataFrame:
 
 
 def gold_fact_transactions(spark: SparkSession, landed_root: str) -> DataFrame:
-    """The gold transaction fact, written with schema merging and read back."""
-    return Layers(spark, landed_root).gold()
+    """The gold transaction fact, replaced with its old columns kept and read back."""
+    return Layers(spark, landed_root).gold(refresh=True)
 
 
 def account_features(spark: SparkSession, landed_root: str) -> DataFrame:
@@ -220,12 +220,13 @@ def country_txn_summary(spark: SparkSession, landed_root: str) -> DataFrame:
     return reports.country_txn_summary(txns, signals.unusual_country(txns))
 
 
-def rule_flags(layers: Layers) -> DataFrame:
+def rule_flags(layers: Layers, refresh: bool = False) -> DataFrame:
     """All fraud rules over the layers' gold fact, stored as a table and read back."""
-    if "rule_flags" not in layers._tables:
+
+    def build() -> DataFrame:
         txns = layers.transactions()
         logins = signals.current_logins(layers.landed("logins"))
-        flags = signals.fraud_rule_flags(
+        return signals.fraud_rule_flags(
             layers.gold(),
             txns,
             layers.accounts(),
@@ -233,8 +234,8 @@ def rule_flags(layers: Layers) -> DataFrame:
             signals.unusual_country(txns),
             signals.failed_login_burst(logins),
         )
-        layers.write("rule_flags", flags)
-    return layers._tables["rule_flags"]
+
+    return layers.table("rule_flags", [*GOLD_SOURCES, "logins"], build, refresh)
 
 
 def apply_fraud_rules(spark: SparkSession, landed_root: str, more_rules: dict[str, Column] | None = None) -> DataFrame:
@@ -244,13 +245,13 @@ def apply_fraud_rules(spark: SparkSession, landed_root: str, more_rules: dict[st
     transactions and their ``idle_since`` (see ``investigation.with_idle_since``).
     """
     layers = Layers(spark, landed_root)
-    return flags_with(layers, more_rules) if more_rules else rule_flags(layers)
+    return flags_with(layers, more_rules) if more_rules else rule_flags(layers, refresh=True)
 
 
 def flags_with(layers: Layers, more_rules: dict[str, Column]) -> DataFrame:
-    """The flags of all rules and of ``more_rules``, stored as a table and read back."""
+    """The flags of all rules and of ``more_rules``, stored for this run and read back."""
     flags = investigation.add_rules(rule_flags(layers), investigation.with_idle_since(layers.transactions()), more_rules)
-    return layers.write("rule_flags_with_trials", flags)
+    return RunTables(layers.spark, "rule-trial").store("flags", flags)
 
 
 def fraud_rule_trial(spark: SparkSession, landed_root: str, rules: dict[str, Column] | None = None) -> DataFrame:
@@ -294,14 +295,14 @@ def fraud_rule_precision(spark: SparkSession, landed_root: str) -> DataFrame:
 # --- labels, features and models ---------------------------------------------
 
 
-def labelled(layers: Layers) -> DataFrame:
-    if "labelled_gold" not in layers._tables:
-        layers.write("labelled_gold", model.labelled_gold(layers.gold(), layers.landed("fraud_labels")))
-    return layers._tables["labelled_gold"]
+def labelled(layers: Layers, refresh: bool = False) -> DataFrame:
+    """Gold rows with their current label, stored as a table and read back."""
+    build = lambda: model.labelled_gold(layers.gold(), layers.landed("fraud_labels"))
+    return layers.table("labelled_gold", [*GOLD_SOURCES, "fraud_labels"], build, refresh)
 
 
 def labeled_gold_training_set(spark: SparkSession, landed_root: str) -> DataFrame:
-    return labelled(Layers(spark, landed_root))
+    return labelled(Layers(spark, landed_root), refresh=True)
 
 
 def assemble_features(spark: SparkSession, landed_root: str) -> DataFrame:
@@ -352,8 +353,8 @@ def train_test_split_by_account(spark: SparkSession, landed_root: str) -> DataFr
 def train_fraud_model(layers: Layers) -> tuple[DataFrame, str, float]:
     """Sample 20% of labelled rows, split 80/20, fit (50 iterations), score the test part.
 
-    Stores the predictions, the model and its test AUC under the run
-    folder; returns the stored predictions, the model path and the AUC.
+    Stores the predictions, and the model with its test AUC; returns the
+    stored predictions, the model path and the AUC.
     """
     rows = model.assemble_features(labelled(layers))
     sampled = sampling.sample_rows(rows, 0.2, 42, key="transaction_id")
@@ -361,8 +362,9 @@ def train_fraud_model(layers: Layers) -> tuple[DataFrame, str, float]:
     train = split.where(F.col("part") == "train").drop("part")
     test = split.where(F.col("part") == "test").drop("part")
     fitted = model.train_logistic(train, max_iter=50)
-    model_path = layers.path("fraud_model")
-    fitted.write().overwrite().save(model_path)
+    version = layers.versions.begin(MODEL)
+    model_path = os.path.join(version, "model")
+    fitted.write().save(model_path)
     predictions = model.score(fitted, test).select("transaction_id", "fraud_label", "features", "probability", "prediction")
     stored = layers.write("fraud_predictions", predictions)
     try:
@@ -370,11 +372,18 @@ def train_fraud_model(layers: Layers) -> tuple[DataFrame, str, float]:
     except ValueError:
         auc = float("nan")
     metrics = {"test_auc": auc, "test_rows": stored.count(), "model_path": model_path}
-    write_text(layers.spark, layers.path("fraud_predictions_metrics.json"), json.dumps(metrics))
+    write_text(layers.spark, os.path.join(version, "metrics.json"), json.dumps(metrics))
+    layers.versions.finish(version)
     logger.info("fraud model test AUC %.4f over %d rows", auc, metrics["test_rows"])
     return stored, model_path, auc
 
 
+def fraud_model_path(layers: Layers) -> str:
+    """The model last stored by :func:`train_fraud_model`, which runs first if there is none."""
+    version = layers.versions.current(MODEL)
+    return os.path.join(version, "model") if version else train_fraud_model(layers)[1]
+
+
 def fraud_predictions(spark: SparkSession, landed_root: str) -> DataFrame:
     return train_fraud_model(Layers(spark, landed_root))[0]
 
@@ -406,10 +415,9 @@ def fraud_model_l2(spark: SparkSession, landed_root: str) -> DataFrame:
 
 
 def score_all_transactions(spark: SparkSession, landed_root: str) -> DataFrame:
-    """Score every gold row with the model trained by :func:`train_fraud_model`; stored as a table."""
+    """Score every gold row with the stored fraud model; the scores are stored as a table."""
     layers = Layers(spark, landed_root)
-    _, model_path, _ = train_fraud_model(layers)
-    fitted = LogisticRegressionModel.load(model_path)
+    fitted = LogisticRegressionModel.load(fraud_model_path(layers))
     gold = layers.gold()
     complete = gold.where(model.has_features()).select("transaction_id", "account_id", model.feature_array().alias("features"))
     scored = model.score(fitted, complete).select(
@@ -484,19 +492,12 @@ def landing_duplicate_files(spark: SparkSession, landed_root: str) -> DataFrame:
 
 
 def bronze_schema_pin(spark: SparkSession, landed_root: str) -> DataFrame:
-    """Each source's column list from its first landing file, stored and reused on later runs.
-
-    The schemas live in a folder of the work root named after the landing
-    location, so every later run over the same location reads the stored
-    schemas instead of inferring them again.
-    """
-    digest = hashlib.sha256(os.path.abspath(landed_root).encode("utf-8")).hexdigest()[:16]
-    path = os.path.join(work_root(spark), "vaultline-pinned-schemas", digest)
-    if table_exists(spark, path):
-        return table_scan(spark, path)
-    files = Layers(spark, landed_root).landed("landing_files")
-    landing.first_file_headers(files).write.mode("errorifexists").parquet(path)
-    return table_scan(spark, path)
+    """Each source's column list from its first landing file, inferred once and kept with the landed folder's other tables."""
+    layers = Layers(spark, landed_root)
+    pinned = layers.versions.current("pinned_schemas")
+    if pinned:
+        return table_scan(spark, pinned)
+    return layers.write("pinned_schemas", landing.first_file_headers(layers.landed("landing_files")))
 
 
 # --- further fraud reports ----------------------------------------------------

@@ -69,6 +69,18 @@ def _fs(spark: SparkSession, path: str):
     return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
+def folder_names(spark: SparkSession, path: str) -> list[str]:
+    """Names in a folder, none if it does not exist."""
+    hpath, fs = _fs(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def files_stamp(spark: SparkSession, path: str) -> str:
+    """A short text that changes when a file under ``path`` is added, removed or rewritten; reads no content."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    return files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0] or "empty"
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (metadata, metrics) on any Hadoop-compatible file system."""
     hpath, fs = _fs(spark, path)
