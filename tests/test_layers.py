@@ -39,7 +39,7 @@ def landed(sf0001, tmp_path) -> str:
     """A private copy of the smallest sample folder, whose files a test may change."""
     for name in os.listdir(sf0001):
         if name.startswith("bank_") or name in ("logins.parquet", "fraud_labels.parquet"):
-            shutil.copy(os.path.join(sf0001, name), tmp_path / name)
+            shutil.copyfile(os.path.join(sf0001, name), tmp_path / name)
     return str(tmp_path)
 
 
