@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import bpe, decontaminate, licenses, lines, near_duplicates, neighbors, quality, shards
+from vaultline.llm import bpe, decontaminate, licenses, lines, near_duplicates, neighbors, periodic_runs, quality, shards
 from vaultline.llm.tables import documents
 from vaultline.sources.tables import read_landed
 
@@ -63,3 +63,17 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate groups: doc_id, n_shingles, component_id, kept."""
     return near_duplicates.near_duplicates(documents(spark, folder))
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Periodic runs of every document (doc_id, text): their number, the longest one, and digests of all of them and of the text without repeats."""
+    found = docs.select("doc_id", periodic_runs.collapse_runs("text").alias("found")).select("doc_id", "found.*")
+    # The longest run; of equally long ones the first, then the one of shorter period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(r.length.alias("length"), (-r.start).alias("start"), (-r.period).alias("period"))))
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r.start, r.length, r.period), F.lit("\n")))
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"),
+        (-F.col("longest.start")).alias("start"), F.col("longest.length").alias("length"), (-F.col("longest.period")).alias("period"),
+        F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
+    )
