@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import bpe, decontaminate, licenses, lines, near_duplicates, neighbors, periodic_runs, quality, shards
+from vaultline.llm import bpe, decontaminate, licenses, lines, near_duplicates, neighbors, periodic_runs, quality, shards, vector_codes
 from vaultline.llm.tables import documents
+from vaultline.sources.run_tables import RunTables
 from vaultline.sources.tables import read_landed
 
 #: Bytes of text in a shard: a few row groups, quick to read again after a failure.
@@ -77,3 +78,22 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.expr("1000 * longest.length div -longest.period").alias("exponent_milli"),
         F.sha2(F.array_join(lines, ""), 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"),
     )
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable vector's code: vec_id, code, error, the error of all vectors of its label, and the codebooks' digest."""
+    return encode_table(read_landed(spark, folder, "embeddings").withColumnRenamed("embedding", "vector"))
+
+
+def encode_table(vectors: DataFrame) -> DataFrame:
+    """Codes of a table of vectors (vec_id, vector, label).
+
+    A table without usable vectors gives no rows; a label_error beyond a long is NULL.
+    """
+    spark, books = vectors.sparkSession, vector_codes.fit_codebooks(vectors)
+    if books is None:
+        return spark.createDataFrame([], "vec_id long, code string, error long, label_error long, codebooks_sha256 string")
+    coded = vectors.where(vector_codes.usable("vector")).select("vec_id", "label", vector_codes.encode_vectors(books, "vector").alias("c"))
+    coded = RunTables(spark, "vector-codes").store("codes", coded.select("vec_id", "label", "c.*"))
+    by_label = coded.groupBy(F.col("label").alias("own")).agg(F.try_sum("error").alias("label_error"))
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("own"))).select("vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
