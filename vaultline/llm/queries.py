@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vaultline.llm import bpe, decontaminate, licenses, lines, near_duplicates, neighbors, periodic_runs, quality, shards, vector_codes
+from vaultline.llm import bpe, decontaminate, licenses, lines, near_duplicates, neighbors, passages, periodic_runs, quality, shards, vector_codes
 from vaultline.llm.tables import documents
 from vaultline.sources.run_tables import RunTables
 from vaultline.sources.tables import read_landed
@@ -97,3 +97,9 @@ def encode_table(vectors: DataFrame) -> DataFrame:
     coded = RunTables(spark, "vector-codes").store("codes", coded.select("vec_id", "label", "c.*"))
     by_label = coded.groupBy(F.col("label").alias("own")).agg(F.try_sum("error").alias("label_error"))
     return coded.join(by_label, F.col("label").eqNullSafe(F.col("own"))).select("vec_id", "code", "error", "label_error", F.lit(books.digest()).alias("codebooks_sha256"))
+
+
+def passages_dropped(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without passages that earlier documents have, as counts and a digest of its text."""
+    kept = passages.drop_repeated_passages(documents(spark, folder))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
