@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -62,3 +63,14 @@ def test_scoring_loads_the_stored_model(spark, landed, monkeypatch):
     jobs.fraud_predictions(spark, landed)
     monkeypatch.setattr(jobs, "train_fraud_model", lambda layers: pytest.fail("trained again"))
     assert jobs.score_all_transactions(spark, landed).count() == Layers(spark, landed).gold().count()
+
+
+def test_a_source_that_arrives_later_gets_its_schema(spark, tmp_path):
+    landing = "file_name string, source string, arrived_at timestamp, content string"
+    path = str(tmp_path / "landing_files.parquet")
+    first, second = ("a1", "account", dt.datetime(2025, 1, 1), "x,y\n"), ("c1", "customer", dt.datetime(2025, 1, 2), "p,q\n")
+    spark.createDataFrame([first], landing).write.parquet(path)
+    assert [r.column_name for r in jobs.bronze_schema_pin(spark, str(tmp_path)).orderBy("position").collect()] == ["x", "y"]
+    spark.createDataFrame([second, ("a0", "account", dt.datetime(2024, 1, 1), "other\n")], landing).write.mode("append").parquet(path)
+    found = jobs.bronze_schema_pin(spark, str(tmp_path)).orderBy("source", "position").collect()
+    assert [(r.source, r.column_name) for r in found] == [("account", "x"), ("account", "y"), ("customer", "p"), ("customer", "q")]

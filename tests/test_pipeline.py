@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
-from vaultline.plans.pipeline import medallion_pipeline, reconcile_transaction_files, refresh, refresh_figures
+from vaultline.plans.pipeline import medallion_pipeline, reconcile_transaction_files, refresh, refresh_figures, run_history, scheduled_run
 from vaultline.session import new_run_dir
 from vaultline.streaming.ingest import onboard_sources
 
@@ -80,3 +80,23 @@ def test_the_first_file_fixes_the_schema_of_a_new_source(spark):
     found = {r.column_name: (r.in_schema, r.files, r.filled_rows) for r in columns}
     assert len(found) == 8 and found.pop("transaction_id") == (True, 2, 5)
     assert [v for v in found.values() if not v[0]] == [(False, 1, 2)]
+
+
+def test_monthly_runs_on_one_store_add_up_to_a_single_run(spark):
+    run = new_run_dir(spark, "test-scheduled")
+    raw, work = os.path.join(run, "raw"), os.path.join(run, "work")
+    masters = {k: v for k, v in FIRST.items() if "transactions" not in k}
+    _write(raw, masters, dt.datetime(2025, 1, 1))
+    assert tuple(scheduled_run(spark, raw, work, dt.date(2025, 1, 1)).first()) == (dt.date(2025, 1, 1), 3, 3, 0, 0, 0, 0)
+    _write(raw, {k: v for k, v in FIRST.items() if k not in masters}, dt.datetime(2025, 2, 1))
+    scheduled_run(spark, raw, work, dt.date(2025, 2, 1))
+    _write(raw, SECOND, dt.datetime(2025, 3, 3))
+    last = tuple(scheduled_run(spark, raw, work, dt.date(2025, 3, 1)).first())
+    single = tuple(scheduled_run(spark, raw, os.path.join(run, "single"), dt.date(2025, 3, 1)).first())
+    assert last[3:] == single[3:] == (4, 3, 3, 0) and single[1:3] == (5, 8) and last[1:3] == (1, 2)
+
+    gold = _rows(medallion_pipeline(spark, raw, work))
+    assert tuple(scheduled_run(spark, raw, work, dt.date(2025, 4, 1)).first())[1:] == (0, 0, *last[3:])
+    assert _rows(medallion_pipeline(spark, raw, work)) == gold
+    assert [r.run_month.month for r in run_history(spark, work).orderBy("run_month").collect()] == [1, 2, 3, 4]
+    assert run_history(spark, os.path.join(run, "unused")).count() == 0

@@ -9,9 +9,7 @@ have changed (see :mod:`vaultline.plans.layers`).
 
 from __future__ import annotations
 
-import json
 import logging
-import os
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,8 +19,9 @@ from pyspark.ml.classification import LogisticRegressionModel
 from vaultline.operators import cleaning, facts, investigation, model, point_in_time, quality, reports, sampling, signals
 from vaultline.plans.layers import GOLD_SOURCES, GOLD_TABLE, SILVER_SOURCES, Layers
 from vaultline.sources import landing
+from vaultline.sources.models import model_path, store_model
 from vaultline.sources.run_tables import RunTables
-from vaultline.sources.tables import table_row_count, table_scan, table_scan_retry, write_text
+from vaultline.sources.tables import table_row_count, table_scan, table_scan_retry
 from vaultline.streaming.ingest import SOURCE_SCHEMAS
 
 LANDED_SOURCES = ["bank_customers", "bank_accounts", "bank_txns", "bank_details"]
@@ -362,26 +361,21 @@ def train_fraud_model(layers: Layers) -> tuple[DataFrame, str, float]:
     train = split.where(F.col("part") == "train").drop("part")
     test = split.where(F.col("part") == "test").drop("part")
     fitted = model.train_logistic(train, max_iter=50)
-    version = layers.versions.begin(MODEL)
-    model_path = os.path.join(version, "model")
-    fitted.write().save(model_path)
     predictions = model.score(fitted, test).select("transaction_id", "fraud_label", "features", "probability", "prediction")
     stored = layers.write("fraud_predictions", predictions)
     try:
         auc = model.roc_auc(stored)
     except ValueError:
         auc = float("nan")
-    metrics = {"test_auc": auc, "test_rows": stored.count(), "model_path": model_path}
-    write_text(layers.spark, os.path.join(version, "metrics.json"), json.dumps(metrics))
-    layers.versions.finish(version)
-    logger.info("fraud model test AUC %.4f over %d rows", auc, metrics["test_rows"])
-    return stored, model_path, auc
+    figures = {"test_auc": auc, "test_rows": stored.count()}
+    path = store_model(layers.versions, MODEL, fitted, figures)
+    logger.info("fraud model test AUC %.4f over %d rows", auc, figures["test_rows"])
+    return stored, path, auc
 
 
 def fraud_model_path(layers: Layers) -> str:
     """The model last stored by :func:`train_fraud_model`, which runs first if there is none."""
-    version = layers.versions.current(MODEL)
-    return os.path.join(version, "model") if version else train_fraud_model(layers)[1]
+    return model_path(layers.versions, MODEL) or train_fraud_model(layers)[1]
 
 
 def fraud_predictions(spark: SparkSession, landed_root: str) -> DataFrame:
@@ -414,10 +408,10 @@ def fraud_model_l2(spark: SparkSession, landed_root: str) -> DataFrame:
     return model.coefficient_rows(spark, model.train_logistic_l2(rows, C=1.0))
 
 
-def score_all_transactions(spark: SparkSession, landed_root: str) -> DataFrame:
-    """Score every gold row with the stored fraud model; the scores are stored as a table."""
+def score_all_transactions(spark: SparkSession, landed_root: str, stored_model: str | None = None) -> DataFrame:
+    """Score every gold row with the stored fraud model, or the one at ``stored_model``; the scores are stored as a table."""
     layers = Layers(spark, landed_root)
-    fitted = LogisticRegressionModel.load(fraud_model_path(layers))
+    fitted = LogisticRegressionModel.load(stored_model or fraud_model_path(layers))
     gold = layers.gold()
     complete = gold.where(model.has_features()).select("transaction_id", "account_id", model.feature_array().alias("features"))
     scored = model.score(fitted, complete).select(
@@ -492,12 +486,17 @@ def landing_duplicate_files(spark: SparkSession, landed_root: str) -> DataFrame:
 
 
 def bronze_schema_pin(spark: SparkSession, landed_root: str) -> DataFrame:
-    """Each source's column list from its first landing file, inferred once and kept with the landed folder's other tables."""
+    """Each source's column list from its first landing file, inferred once and kept with the landed folder's other tables.
+
+    A source whose first file arrives later is added then; the others stay as they are.
+    """
     layers = Layers(spark, landed_root)
-    pinned = layers.versions.current("pinned_schemas")
-    if pinned:
-        return table_scan(spark, pinned)
-    return layers.write("pinned_schemas", landing.first_file_headers(layers.landed("landing_files")))
+    found, pinned = layers.landed("landing_files"), layers.versions.current("pinned_schemas")
+    if not pinned:
+        return layers.write("pinned_schemas", landing.first_file_headers(found))
+    known = table_scan(spark, pinned)
+    added = found.join(known.select("source").distinct(), "source", "left_anti")
+    return known if added.isEmpty() else layers.write("pinned_schemas", known.unionByName(landing.first_file_headers(added.select(*found.columns))))
 
 
 # --- further fraud reports ----------------------------------------------------

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -28,14 +29,17 @@ class VersionedTables:
         self.spark = spark
         self.root = root
 
-    def current(self, table: str, stamp: str | None = None) -> str | None:
-        """Path of the newest finished version, or None; also None if ``stamp`` is given and differs from the version's."""
+    def finished(self, table: str) -> Iterator[str]:
+        """Paths of all finished versions, newest first."""
         folder = os.path.join(self.root, table)
         for name in sorted(folder_names(self.spark, folder), reverse=True):
-            path = os.path.join(folder, name)
-            if path_exists(self.spark, os.path.join(path, FINISHED)):
-                return path if stamp in (None, name.split("-")[1]) else None
-        return None
+            if path_exists(self.spark, os.path.join(folder, name, FINISHED)):
+                yield os.path.join(folder, name)
+
+    def current(self, table: str, stamp: str | None = None) -> str | None:
+        """Path of the newest finished version, or None; also None if ``stamp`` is given and differs from the version's."""
+        path = next(self.finished(table), None)
+        return path if path and stamp in (None, os.path.basename(path).split("-")[1]) else None
 
     def begin(self, table: str, stamp: str = "") -> str:
         """Path for a new version; it counts once :meth:`finish` is called."""

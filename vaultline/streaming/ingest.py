@@ -224,11 +224,12 @@ def ingest_history(spark: SparkSession, spec: SourceSpec) -> DataFrame:
 
 
 def ingest_all_sources(
-    spark: SparkSession, raw_root: str, bronze_root: str, schemas: dict[str, list[str]] | None = None
+    spark: SparkSession, raw_root: str, bronze_root: str, schemas: dict[str, list[str]] | None = None, files_per_batch: int = 1
 ) -> DataFrame:
     """Ingest each source with its own stream, checkpoint and table, all running at once.
 
-    A failing source stops no other.  Returns one summary row per source:
+    A backlog is done faster with more ``files_per_batch``; one file a batch
+    keeps the loads apart in the history.  A failing source stops no other.  Returns one summary row per source:
     files read, rows appended and rows rejected, counted from the loads
     this call committed; a source whose ingestion failed has NULL counts
     and its error.
@@ -240,7 +241,7 @@ def ingest_all_sources(
         try:
             before[name] = read_loads(spark, spec).agg(F.max("batch_id")).first()[0] if path_exists(spark, spec.lines_path) else None
             if path_exists(spark, spec.source_dir):
-                running[name] = start_ingest(spark, spec, schemas[name])
+                running[name] = start_ingest(spark, spec, schemas[name], files_per_batch)
         except Exception as exc:
             errors[name] = f"{type(exc).__name__}: {exc}"
     for name, query in running.items():
