@@ -16,13 +16,13 @@ from pyspark.sql import functions as F
 
 from pyspark.ml.classification import LogisticRegressionModel
 
-from vaultline.operators import cleaning, facts, investigation, model, point_in_time, quality, reports, sampling, signals
+from vaultline.operators import cleaning, facts, investigation, linkage, model, point_in_time, quality, reports, sampling, signals
 from vaultline.plans.layers import GOLD_SOURCES, GOLD_TABLE, SILVER_SOURCES, Layers
 from vaultline.sources import landing
 from vaultline.sources.models import model_path, store_model
 from vaultline.sources.run_tables import RunTables
 from vaultline.sources.tables import table_row_count, table_scan, table_scan_retry
-from vaultline.streaming.ingest import SOURCE_SCHEMAS
+from vaultline.streaming.ingest import SOURCE_SCHEMAS, parse_landing_batch
 
 LANDED_SOURCES = ["bank_customers", "bank_accounts", "bank_txns", "bank_details"]
 
@@ -539,3 +539,12 @@ def common_purchase_point(spark: SparkSession, landed_root: str) -> DataFrame:
 def login_attack_rings(spark: SparkSession, landed_root: str) -> DataFrame:
     """Customers attacked from the same devices, in rings."""
     return investigation.login_attack_rings(signals.current_logins(Layers(spark, landed_root).landed("logins")))
+
+
+def duplicate_customers(spark: SparkSession, landed_root: str) -> DataFrame:
+    """People registered under several customer ids, among the master and the customer files that wait to be ingested."""
+    layers = Layers(spark, landed_root)
+    files = layers.landed("landing_files").where("source = 'customer'").select(F.col("file_name").alias("source_file"), "content")
+    waiting = parse_landing_batch(files, SOURCE_SCHEMAS["customer"]).where("expected_fields = found_fields")
+    master = layers.landed("bank_customers")
+    return linkage.duplicate_customers(cleaning.clean_customers(master.unionByName(waiting.select(*master.columns))))
