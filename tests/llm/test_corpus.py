@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import math
 import random
 import re
 from collections import defaultdict
@@ -60,8 +61,47 @@ def test_near_duplicates_match_brute_force(spark):
     assert near_duplicates.near_duplicates(frame(spark, [])).count() == 0
 
 
-def test_posterior_bound_falls_with_the_miss_probability():
-    assert 0.5 * 256 < near_duplicates.least_matches(256) < 0.75 * 256
+@pytest.mark.parametrize("n", [32, 256, 543, 544, 1024])
+def test_least_agreements_keep_the_chance_of_a_miss_small(n):
+    below = lambda m: sum(math.comb(n + 1, k) * 3**k for k in range(m + 1)) / 4 ** (n + 1)  # at most m of n + 1 draws of 3/4
+    least = near_duplicates.least_matches(n)
+    assert below(least) >= near_duplicates.MISS > (below(least - 1) if least else 0)
+
+
+def borderline_groups(groups, size, base=1398):
+    """Made-up groups of ``size`` documents, of which only the last is similar enough to the others.
+
+    Every changed word removes its five shingles.  Two members share 1,194 of
+    1,594 shingles (0.7491), the last one and any other 1,196 of 1,592 (0.7513).
+    """
+    rows = []
+    for g in range(groups):
+        for k in range(size):
+            text = [f"g{g}w{i}" for i in range(base)]
+            last = k == size - 1
+            for j in range(19 if last else 20):
+                text[5 + j * 65 + 6 * k] = f"d{g}k{k}j{j}"
+            if last:  # the third word from the end is in three shingles
+                text[base - 3] = "end"
+            rows.append((size * g + k, " ".join(text)))
+    return rows
+
+
+def test_groups_held_together_by_one_document_at_the_limit(spark, monkeypatch):
+    rows = borderline_groups(12, 10)
+    sets = [shingles(t) for _, t in rows[:10]]
+    share = lambda a, b: len(a & b) / len(a | b)
+    assert all(share(s, sets[9]) >= 0.75 for s in sets) and max(share(a, b) for a in sets[:9] for b in sets[:9] if a is not b) < 0.75
+    for block in (1024, 4):
+        monkeypatch.setattr(near_duplicates, "BLOCK", block)
+        found = near_duplicates.near_duplicates(frame(spark, rows)).collect()
+        assert {r.doc_id: r.component_id for r in found} == {i: i - i % 10 for i, _ in rows}
+
+
+def test_pages_just_below_the_limit_bring_no_links(spark):
+    rows = [r for r in borderline_groups(1, 11) if r[0] < 10]
+    found = near_duplicates.near_duplicates(frame(spark, rows)).collect()
+    assert all(r.kept and r.component_id == r.doc_id for r in found)
 
 
 def test_leaks_match_brute_force(spark):

@@ -8,18 +8,21 @@
 3. From each block only a spanning forest of the most similar pairs goes on to
    exact verification on full sets, so that a large group of near copies costs
    as many pairs as it has members.  Its verified links join most of each group.
-4. A second pass with longer signatures, of the documents that had a possible
-   partner, finds all surviving pairs that these links do not already connect,
-   so no link between different components is lost.
+4. Buckets whose members these links leave apart are compared again, together
+   with the members' full sets.  All surviving pairs of different components are
+   verified inside the tasks, each pair in one bucket only, and again only a
+   forest of links comes out.  So no link between components is lost, and pages
+   that resemble each other not quite enough cost time but no rows.
 """
 
 from __future__ import annotations
 
+import math
 from functools import cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vaultline.llm.bloom import possible_hits
@@ -32,12 +35,14 @@ from vaultline.sources.run_tables import RunTables
 SIMILAR = 75
 #: 32 bands of 4 minima: sets of similarity 0.75 share a bucket but 5 times in a million.
 BANDS, BAND_MINIMA = 32, 4
-#: Minima of every document, those of documents with a possible partner, and of each batch compared.
-MINIMA, LONG_MINIMA, BATCH = 256, 1024, 32
+#: Minima of every document, and of each batch compared.
+MINIMA, BATCH = 256, 32
 #: Probability of giving up a pair that is similar enough.
 MISS = 1e-5
 #: Members of a bucket that one task compares with as many others, and pairs compared at once.
 BLOCK, PAIRS_AT_ONCE = 1024, 1 << 16
+#: Shingles of such members, where full sets are compared.
+BLOCK_SHINGLES = 1 << 21
 
 
 @cache
@@ -46,14 +51,15 @@ def least_matches(n: int) -> int:
 
     With a uniform prior, the posterior probability of a similarity of t or
     more after m of n agreements equals that of at most m successes in n + 1
-    draws of probability t.
+    draws of probability t.  Its terms are taken from logarithms: the first
+    ones are too small for a floating-point number when n is large.
     """
-    t, term, total = SIMILAR / 100, (1 - SIMILAR / 100) ** (n + 1), 0.0
+    t, total = SIMILAR / 100, 0.0
     for m in range(n + 1):
-        total += term
+        ways = math.lgamma(n + 2) - math.lgamma(m + 1) - math.lgamma(n + 2 - m)
+        total += math.exp(ways + m * math.log(t) + (n + 1 - m) * math.log(1 - t))
         if total >= MISS:
             return m
-        term *= (n + 1 - m) / (m + 1) * t / (1 - t)
     return n
 
 
@@ -115,36 +121,76 @@ def _forest(size: int, a: np.ndarray, b: np.ndarray, agreed: np.ndarray) -> list
     return chosen
 
 
-def _compare(spanning: bool):
-    def compare(block: pa.Table) -> pa.Table:
-        block = block.sort_by("rep")
-        ids, side, component = (block[c].to_numpy() for c in ("rep", "side", "component"))
-        signatures = np.frombuffer(b"".join(block["signature"].to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
-        low, high = block["low"][0].as_py(), block["high"][0].as_py()
-        if low == high:
-            a, b = np.triu_indices(len(ids), 1)
-        else:
-            a, b = (x.ravel() for x in np.meshgrid(np.flatnonzero(side == low), np.flatnonzero(side == high), indexing="ij"))
-        if not spanning:
-            apart = component[a] != component[b]
-            a, b = a[apart], b[apart]
-        sizes, steps = block["n_shingles"].to_numpy(), range(0, max(1, len(a)), PAIRS_AT_ONCE)
-        parts = [_survivors(signatures, sizes, a[k : k + PAIRS_AT_ONCE], b[k : k + PAIRS_AT_ONCE]) for k in steps]
-        a, b, agreed = (np.concatenate(x) for x in zip(*parts, strict=True))
-        if spanning:
-            chosen = _forest(len(ids), a, b, agreed)
-            a, b = a[chosen], b[chosen]
-        return pa.table({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])})
-
-    return compare
-
-
-def _candidates(members: DataFrame, classes: DataFrame, spanning: bool) -> DataFrame:
-    """Pairs (a, b) worth verifying, from all buckets."""
-    blocks = F.ceil(F.col("members") / BLOCK)
-    placed = members.select("bucket", "rep", F.pmod(F.xxhash64("rep"), blocks).alias("side"), F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
-    rows = placed.join(classes, "rep").select("bucket", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"), "side", "rep", "component", "n_shingles", "signature")
-    return rows.groupBy("bucket", "low", "high").applyInArrow(_compare(spanning), "a long, b long").distinct()
+def _survivors_of(block: pa.Table, ids: np.ndarray, component: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The surviving pairs of a block (indexes and agreements), of different components if these are given."""
+    signatures = np.frombuffer(b"".join(block["signature"].to_pylist()), dtype=np.uint8).reshape(len(ids), -1)
+    side, low, high = block["side"].to_numpy(), block["low"][0].as_py(), block["high"][0].as_py()
+    if low == high:
+        a, b = np.triu_indices(len(ids), 1)
+    else:
+        a, b = (x.ravel() for x in np.meshgrid(np.flatnonzero(side == low), np.flatnonzero(side == high), indexing="ij"))
+    if component is not None:
+        apart = component[a] != component[b]
+        a, b = a[apart], b[apart]
+    sizes, steps = block["n_shingles"].to_numpy(), range(0, max(1, len(a)), PAIRS_AT_ONCE)
+    parts = [_survivors(signatures, sizes, a[k : k + PAIRS_AT_ONCE], b[k : k + PAIRS_AT_ONCE]) for k in steps]
+    return tuple(np.concatenate(x) for x in zip(*parts, strict=True))
+
+
+def _pairs(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> pa.Table:
+    return pa.table({"a": np.minimum(ids[a], ids[b]), "b": np.maximum(ids[a], ids[b])})
+
+
+def _likely_forest(block: pa.Table) -> pa.Table:
+    """A spanning forest of a block's most similar pairs."""
+    block = block.sort_by("rep")
+    ids = block["rep"].to_numpy()
+    a, b, agreed = _survivors_of(block, ids)
+    chosen = _forest(len(ids), a, b, agreed)
+    return _pairs(ids, a[chosen], b[chosen])
+
+
+def _verified_forest(block: pa.Table) -> pa.Table:
+    """Links that join a block's components, each verified on full sets."""
+    block = block.sort_by("rep")
+    ids, component = block["rep"].to_numpy(), np.unique(block["component"].to_numpy(), return_inverse=True)[1]
+    a, b, _ = _survivors_of(block, ids, component)
+    bucket, buckets = block["bucket"][0].as_py(), block["buckets"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
+    for k in range(buckets.shape[1]):  # pairs that meet in a lower bucket are compared there
+        here = (buckets[a, k] != buckets[b, k]) | (buckets[a, k] >= bucket)
+        a, b = a[here], b[here]
+    sets = block["shingles"].combine_chunks()
+    ends, (values, codes) = sets.offsets.to_numpy() - sets.offsets[0].as_py(), np.unique(sets.flatten().to_numpy(), return_inverse=True)
+    root, marked, links = list(range(len(ids))), np.zeros(len(values), dtype=bool), []
+
+    def top(x: int) -> int:
+        while root[x] != x:
+            root[x] = x = root[root[x]]
+        return x
+
+    last, own = -1, codes[:0]
+    for x, y in zip(a.tolist(), b.tolist(), strict=True):
+        one, other = top(int(component[x])), top(int(component[y]))
+        if one == other:
+            continue
+        if x != last:
+            marked[own] = False
+            last, own = x, codes[ends[x] : ends[x + 1]]
+            marked[own] = True
+        theirs = codes[ends[y] : ends[y + 1]]
+        common = int(np.count_nonzero(marked[theirs]))
+        if 100 * common >= SIMILAR * (len(own) + len(theirs) - common):
+            root[other] = one
+            links.append((x, y))
+    a, b = (np.array(x, dtype=np.int64) for x in (zip(*links, strict=True) if links else ((), ())))
+    return _pairs(ids, a, b)
+
+
+def _blocks(members: DataFrame, blocks: Column, classes: DataFrame) -> DataFrame:
+    """The rows of ``classes`` dealt to pairs of blocks (low, high) of every bucket."""
+    side = F.pmod(F.xxhash64("rep"), blocks).alias("side")
+    placed = members.select("bucket", "rep", side, F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)).alias("other"))
+    return placed.join(classes, "rep").withColumns({"low": F.least("side", "other"), "high": F.greatest("side", "other")}).drop("other")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -178,27 +224,31 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     chosen = tables.store("buckets", buckets.groupBy("members", "x", "y").agg(F.min("bucket").alias("bucket")).select("bucket", "members"))
     members = tables.store("members", banded.join(chosen, "bucket"))
 
-    labelled = classes.select("rep", "n_shingles", "signature", F.col("rep").alias("component"))
-    first = tables.store("pairs", _candidates(members, labelled, True))
+    dealt = _blocks(members, F.ceil(F.col("members") / BLOCK), classes.select("rep", "n_shingles", "signature"))
+    first = tables.store("pairs", dealt.groupBy("bucket", "low", "high").applyInArrow(_likely_forest, "a long, b long").distinct())
     involved = first.select(F.col("a").alias("rep")).union(first.select(F.col("b").alias("rep"))).distinct()
     involved = tables.store("involved", involved)
 
-    @F.arrow_udf("struct<shingles:array<bigint>,signature:binary>")
+    @F.arrow_udf("array<bigint>")
     def full_set(texts: pa.Array) -> pa.Array:
-        hasher, rows = MinHasher(LONG_MINIMA, seed=2), list(shingle_sets(utf8(texts)))
-        sets = pa.array([s.view(np.int64) for s in rows], pa.list_(pa.int64()))
-        return pa.StructArray.from_arrays([sets, pa.array([_packed(hasher.signature(s)) for s in rows], pa.binary())], ["shingles", "signature"])
+        return pa.array([s.view(np.int64) for s in shingle_sets(utf8(texts))], pa.list_(pa.int64()))
 
     texts = possible_hits(docs.select(F.col("doc_id").cast("long").alias("rep"), "text").where("rep is not null"), involved, "rep")
-    sets = tables.store("sets", texts.join(involved, "rep").select("rep", full_set("text").alias("s")).select("rep", "s.*"))
+    sets = tables.store("sets", texts.join(involved, "rep").select("rep", full_set("text").alias("shingles")).dropDuplicates(["rep"]))
     links = tables.store("links", _verified(first, sets))
     joined = connected_components(links, tables, "joined")
 
-    labelled = sets.join(joined.withColumnRenamed("node", "rep"), "rep", "left")
-    labelled = labelled.select("rep", F.size("shingles").alias("n_shingles"), "signature", F.coalesce("component", "rep").alias("component"))
-    labelled = tables.store("labelled", labelled.dropDuplicates(["rep"]))
-    second = _candidates(members.where("members > 2"), labelled, False).join(first, ["a", "b"], "left_anti")
-    more = tables.store("more-links", _verified(second, sets))
+    # Only members with a possible partner can have a link, and only where their components differ.
+    labelled = classes.join(involved, "rep", "left_semi").join(joined.withColumnRenamed("node", "rep"), "rep", "left")
+    labelled = tables.store("labelled", labelled.withColumn("component", F.coalesce("component", "rep")))
+    placed = members.select("bucket", "rep").join(labelled.select("rep", "component", "n_shingles"), "rep")
+    apart = placed.groupBy("bucket").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("shingles"), F.min("component").alias("x"), F.max("component").alias("y")).where("x != y")
+    apart = tables.store("apart", placed.join(apart, "bucket").select("bucket", "rep", "members", "shingles"))
+    own = apart.groupBy("rep").agg(F.collect_set("bucket").alias("own"))
+    kept_buckets = F.transform("bands", lambda b: F.when(F.array_contains("own", b), b).otherwise(F.lit((1 << 63) - 1)))
+    whole = labelled.join(own, "rep").select("rep", "component", "n_shingles", "signature", kept_buckets.alias("buckets")).join(sets, "rep")
+    dealt = _blocks(apart, F.ceil(F.greatest(F.col("members") / BLOCK, F.col("shingles") / BLOCK_SHINGLES)), whole)
+    more = tables.store("more-links", dealt.groupBy("bucket", "low", "high").applyInArrow(_verified_forest, "a long, b long").distinct())
     components = joined if more.isEmpty() else connected_components(links.unionByName(more), tables, "components")
 
     found = sketched.join(prints, "print", "left").join(components.withColumnRenamed("node", "rep"), "rep", "left")
