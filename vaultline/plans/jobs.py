@@ -10,13 +10,14 @@ have changed (see :mod:`vaultline.plans.layers`).
 from __future__ import annotations
 
 import logging
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pyspark.ml.classification import LogisticRegressionModel
 
-from vaultline.operators import cleaning, facts, investigation, linkage, model, point_in_time, quality, reports, sampling, signals
+from vaultline.operators import cleaning, facts, investigation, linkage, model, point_in_time, quality, reports, risk_spread, sampling, sequences, signals, spending
 from vaultline.plans.layers import GOLD_SOURCES, GOLD_TABLE, SILVER_SOURCES, Layers
 from vaultline.sources import landing
 from vaultline.sources.models import model_path, store_model
@@ -548,3 +549,22 @@ def duplicate_customers(spark: SparkSession, landed_root: str) -> DataFrame:
     waiting = parse_landing_batch(files, SOURCE_SCHEMAS["customer"]).where("expected_fields = found_fields")
     master = layers.landed("bank_customers")
     return linkage.duplicate_customers(cleaning.clean_customers(master.unionByName(waiting.select(*master.columns))))
+
+
+def fraud_risk_spread(spark: SparkSession, landed_root: str) -> DataFrame:
+    """Every account's closeness to known fraud through merchants, owners and login devices."""
+    layers = Layers(spark, landed_root)
+    labels = model.current_labels(layers.landed("fraud_labels"))
+    return risk_spread.fraud_risk_spread(layers.transactions(), layers.landed("bank_accounts"), layers.landed("logins"), labels)
+
+
+def ordered_fraud_patterns(spark: SparkSession, landed_root: str, patterns: dict[str, sequences.Pattern] | None = None) -> DataFrame:
+    """Transactions that complete a suspicious sequence; ``patterns`` by name, by default those the library knows."""
+    txns = Layers(spark, landed_root).transactions()
+    found = [sequences.completed_sequences(txns, name, p) for name, p in (patterns or sequences.known_patterns()).items()]
+    return reduce(DataFrame.unionByName, found)
+
+
+def spending_level_change(spark: SparkSession, landed_root: str) -> DataFrame:
+    """The day on which each account's daily total changed level most clearly."""
+    return spending.spending_level_change(Layers(spark, landed_root).transactions())
