@@ -17,7 +17,25 @@ from pyspark.sql import functions as F
 
 from pyspark.ml.classification import LogisticRegressionModel
 
-from vaultline.operators import cleaning, facts, investigation, linkage, model, point_in_time, quality, reports, risk_spread, sampling, sequences, signals, spending
+from vaultline.operators import (
+    amount_limits,
+    cases,
+    cleaning,
+    facts,
+    investigation,
+    linkage,
+    model,
+    point_in_time,
+    quality,
+    reports,
+    restatement,
+    risk_spread,
+    rule_mining,
+    sampling,
+    sequences,
+    signals,
+    spending,
+)
 from vaultline.plans.layers import GOLD_SOURCES, GOLD_TABLE, SILVER_SOURCES, Layers
 from vaultline.sources import landing
 from vaultline.sources.models import model_path, store_model
@@ -238,28 +256,45 @@ def rule_flags(layers: Layers, refresh: bool = False) -> DataFrame:
     return layers.table("rule_flags", [*GOLD_SOURCES, "logins"], build, refresh)
 
 
-def apply_fraud_rules(spark: SparkSession, landed_root: str, more_rules: dict[str, Column] | None = None) -> DataFrame:
+def apply_fraud_rules(spark: SparkSession, landed_root: str, more_rules: dict[str, Column | list[str]] | None = None) -> DataFrame:
     """One 0/1 flag per fraud rule and transaction, and the number fired.
 
     ``more_rules`` adds rules by name, as conditions on the cleaned
-    transactions and their ``idle_since`` (see ``investigation.with_idle_since``).
+    transactions and their ``idle_since`` (see ``investigation.with_idle_since``),
+    or as :func:`stored_rules` gives them.
     """
     layers = Layers(spark, landed_root)
     return flags_with(layers, more_rules) if more_rules else rule_flags(layers, refresh=True)
 
 
-def flags_with(layers: Layers, more_rules: dict[str, Column]) -> DataFrame:
+def flags_with(layers: Layers, more_rules: dict[str, Column | list[str]]) -> DataFrame:
     """The flags of all rules and of ``more_rules``, stored for this run and read back."""
-    flags = investigation.add_rules(rule_flags(layers), investigation.with_idle_since(layers.transactions()), more_rules)
-    return RunTables(layers.spark, "rule-trial").store("flags", flags)
+    txns = investigation.with_idle_since(layers.transactions())
+    if any(isinstance(rule, list) for rule in more_rules.values()):
+        txns = rule_mining.with_conditions(txns)
+    rules = {name: rule_mining.meets(rule) if isinstance(rule, list) else rule for name, rule in more_rules.items()}
+    return RunTables(layers.spark, "rule-trial").store("flags", investigation.add_rules(rule_flags(layers), txns, rules))
 
 
-def fraud_rule_trial(spark: SparkSession, landed_root: str, rules: dict[str, Column] | None = None) -> DataFrame:
+def fraud_rule_trial(spark: SparkSession, landed_root: str, rules: dict[str, Column | list[str]] | None = None) -> DataFrame:
     """What new rules would flag, before they are enabled; by default night-time and wake-up transactions."""
     layers, rules = Layers(spark, landed_root), rules or investigation.trial_rules()
     return investigation.rule_trial(flags_with(layers, rules), model.current_labels(layers.landed("fraud_labels")), list(rules))
 
 
+def mined_fraud_rules(spark: SparkSession, landed_root: str) -> DataFrame:
+    """Simple fraud rules found in the labelled transactions, stored for :func:`stored_rules`."""
+    layers = Layers(spark, landed_root)
+    return layers.write("mined_rules", rule_mining.mine_rules(point_in_time_training_set(spark, landed_root), layers.transactions()))
+
+
+def stored_rules(spark: SparkSession, landed_root: str) -> dict[str, list[str]]:
+    """The rules last mined, by name, ready to be tried or applied; mined first if there are none."""
+    stored = Layers(spark, landed_root).versions.current("mined_rules")
+    rules = table_scan(spark, stored) if stored else mined_fraud_rules(spark, landed_root)
+    return {f"mined_{i}": conditions for i, conditions in enumerate(sorted(r.conditions for r in rules.select("conditions").collect()), 1)}
+
+
 def account_risk_summary(spark: SparkSession, landed_root: str) -> DataFrame:
     layers = Layers(spark, landed_root)
     return reports.account_risk_summary(layers.gold(), rule_flags(layers))
@@ -568,3 +603,23 @@ def ordered_fraud_patterns(spark: SparkSession, landed_root: str, patterns: dict
 def spending_level_change(spark: SparkSession, landed_root: str) -> DataFrame:
     """The day on which each account's daily total changed level most clearly."""
     return spending.spending_level_change(Layers(spark, landed_root).transactions())
+
+
+def account_amount_limits(spark: SparkSession, landed_root: str) -> DataFrame:
+    """Usual and unusual amounts of every account by month and quarter, from stored daily summaries."""
+    layers = Layers(spark, landed_root)
+    summaries = layers.table("account_day_amounts", ["bank_txns"], lambda: amount_limits.daily_summaries(layers.transactions()))
+    return amount_limits.calendar_limits(summaries)
+
+
+def fraud_case_files(spark: SparkSession, landed_root: str) -> DataFrame:
+    """Every customer's fraud alerts, gathered into cases."""
+    layers = Layers(spark, landed_root)
+    takeovers = account_takeover_pattern(spark, landed_root)
+    labels = model.current_labels(layers.landed("fraud_labels"))
+    return cases.fraud_case_files(rule_flags(layers), takeovers, layers.gold(), layers.transactions(), labels)
+
+
+def monthly_restatement(spark: SparkSession, landed_root: str) -> DataFrame:
+    """Monthly totals as reported at each month end, and what changed them afterwards."""
+    return restatement.monthly_restatement(Layers(spark, landed_root).landed("bank_txns"))
