@@ -20,10 +20,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vaultline.llm.bloom import possible_hits
+from vaultline.llm.bloom import possible_hits, with_possible_hit
 from vaultline.llm.passage_index import PassageIndex
 from vaultline.llm.shingles import mix, word_hashes
 from vaultline.llm.tables import utf8
@@ -39,7 +39,7 @@ def window_anchors(words: np.ndarray, window: int) -> np.ndarray:
     if len(words) < window:
         return np.zeros(0, dtype=np.uint64)
     groups, size = words, 1
-    while 6 * size <= window:  # groups of up to a third of a window
+    while 8 * size <= window:  # groups of an eighth to a quarter of a window
         groups = mix(groups[:-size] * _STEP + groups[size:])
         size *= 2
     least, covered, places = groups, 1, window - size + 1
@@ -75,20 +75,24 @@ def _prints(window: int):
 
 def _cut(window: int):
     """Stretches around shared anchors: first word, words, anchor, digest and the words themselves."""
-    kind = pa.struct([("at", pa.int32()), ("words", pa.int32()), ("anchor", pa.int64()), ("digest", pa.binary()), ("stretch", pa.binary())])
 
     @F.arrow_udf("array<struct<at:int,words:int,anchor:bigint,digest:binary,stretch:binary>>")
     def cut(texts: pa.Array, shared: pa.Array) -> pa.Array:
-        data, rows = utf8(texts), []
+        data, ends, stretches = utf8(texts), [0], []
+        at, sizes, found = [], [], []
         for text, hashes, wanted in zip(data, word_hashes(data), shared.to_pylist(), strict=True):
-            words, anchors, found = text.split(), window_anchors(hashes, window).view(np.int64), []
-            starts, ends = _stretches(anchors, window)
+            words, anchors = text.split(), window_anchors(hashes, window).view(np.int64)
+            starts, stops = _stretches(anchors, window)
             kept = np.isin(anchors[starts], np.array(wanted, dtype=np.int64))
-            for a, b in zip(starts[kept].tolist(), ends[kept].tolist(), strict=True):
-                stretch = b" ".join(words[a : b + window - 1])
-                found.append({"at": a, "words": b + window - 1 - a, "anchor": int(anchors[a]), "digest": hashlib.blake2b(stretch, digest_size=16).digest(), "stretch": stretch})
-            rows.append(found)
-        return pa.array(rows, pa.list_(kind))
+            starts, stops = starts[kept], stops[kept] + window - 1
+            at.append(starts), sizes.append(stops - starts), found.append(anchors[starts])
+            stretches += [b" ".join(words[a:b]) for a, b in zip(starts.tolist(), stops.tolist(), strict=True)]
+            ends.append(len(stretches))
+        none = np.zeros(0, dtype=np.int64)
+        at, sizes, found = (np.concatenate([none, *x]) for x in (at, sizes, found))
+        digests = [hashlib.blake2b(s, digest_size=16).digest() for s in stretches]
+        rows = [pa.array(at, pa.int32()), pa.array(sizes, pa.int32()), pa.array(found, pa.int64()), pa.array(digests, pa.binary()), pa.array(stretches, pa.binary())]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(rows, ["at", "words", "anchor", "digest", "stretch"]))
 
     return cut
 
@@ -103,21 +107,21 @@ def _covered(places: np.ndarray, window: int) -> Iterator[tuple[int, int]]:
 def _search_shard(window: int):
     def search(shard: pa.Table) -> pa.Table:
         texts = [s.split() for s in shard["stretch"].to_pylist()]
-        firsts, digests = shard["first"].to_numpy(), shard["digest"].to_pylist()
+        docs, digests = shard["doc_id"].to_numpy(), shard["digest"].to_pylist()
         known: dict[bytes, int] = {}
         sizes = np.array([len(t) for t in texts], dtype=np.int64)
         codes = np.zeros(int(sizes.sum()) + len(texts), dtype=np.int64)
         starts = np.cumsum(sizes + 1) - sizes - 1
         for at, text in zip(starts.tolist(), texts, strict=True):
             codes[at : at + len(text)] = [known.setdefault(w, len(known) + 1) for w in text]
-        owners = np.repeat(firsts, sizes + 1)
+        owners = np.repeat(docs, sizes + 1)
         index, found = PassageIndex(codes, owners, window), [np.zeros(0, dtype=np.int64)]
         for places, first in index.first_owners(codes, starts, starts + sizes):
             found.append(places[first < owners[places]])
         places = np.sort(np.concatenate(found))
         of = np.searchsorted(starts, places, side="right") - 1
-        rows = [(digests[k], a, b) for k in np.unique(of).tolist() for a, b in _covered(places[of == k] - starts[k], window)] if len(places) else []
-        return pa.table({name: pa.array([r[k] for r in rows], kind) for k, (name, kind) in enumerate({"digest": pa.binary(), "start": pa.int32(), "end": pa.int32()}.items())})
+        rows = [(digests[k], int(docs[k]), a, b) for k in np.unique(of).tolist() for a, b in _covered(places[of == k] - starts[k], window)] if len(places) else []
+        return pa.table({name: pa.array([r[k] for r in rows], kind) for k, (name, kind) in enumerate({"digest": pa.binary(), "doc_id": pa.int64(), "start": pa.int32(), "end": pa.int32()}.items())})
 
     return search
 
@@ -158,7 +162,7 @@ def repeated_spans(docs: DataFrame, tables: RunTables, window: int) -> DataFrame
     row = ["doc_id", "row"]
     docs = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("row"), "text")
     printed = tables.store("prints", docs.select(*row, _prints(window)("text").alias("p")).select(*row, "p.*").where("print is not null"))
-    firsts = printed.groupBy("print").agg(F.min("doc_id").alias("first"))
+    firsts = printed.groupBy("print").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     copies = printed.join(firsts, "print").where("doc_id > first").select(*row, F.lit(0).alias("start"), F.col("n_words").cast("int").alias("end"))
     copies = tables.store("copies", copies)
 
@@ -169,21 +173,26 @@ def repeated_spans(docs: DataFrame, tables: RunTables, window: int) -> DataFrame
     cut = possible_hits(docs, wanted.select("doc_id").distinct(), "doc_id").join(wanted, row).select(*row, F.explode(_cut(window)("text", "shared")).alias("s"))
     stretches = tables.store("stretches", cut.select(*row, "s.*"))
 
-    classes = tables.store("classes", stretches.groupBy("anchor", "digest", "stretch").agg(F.min("doc_id").alias("first")))
-    sizes = tables.store("sizes", classes.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1"))
-    shards = max(1, math.ceil((sizes.agg(F.sum("n")).first()[0] or 0) / STRETCHES))
-    small = classes.join(sizes.where(F.col("n") <= STRETCHES), "anchor").withColumn("shard", F.pmod(F.xxhash64("anchor"), F.lit(shards)))
-    found = small.select("shard", "digest", "stretch", "first").groupBy("shard").applyInArrow(_search_shard(window), "digest binary, start int, end int")
-
-    busy = classes.join(sizes.where(F.col("n") > STRETCHES), "anchor").select("digest", "first", F.posexplode(_window_digests(window)("stretch")).alias("start", "window"))
-    earliest = busy.groupBy("window").agg(F.min("first").alias("earliest"), F.max("first").alias("latest")).where("earliest < latest").drop("latest")
-    single = busy.join(earliest, "window").where("earliest < first").select("digest", "start", (F.col("start") + window).alias("end"))
+    classes = tables.store("classes", stretches.groupBy("anchor", "digest").agg(F.min("doc_id").alias("first")))
+    varied = classes.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
+    varied = tables.store("varied", classes.join(varied, "anchor").select(F.xxhash64("digest", "first").alias("key"), "n"))
+    # Only first copies are searched, and only they are shuffled; the few others that
+    # the filter lets through cost time, as their results are not asked for below.
+    keyed = stretches.select("anchor", "digest", "doc_id", "stretch", F.xxhash64("digest", "doc_id").alias("key"))
+    small, busy = (possible_hits(keyed, varied.where(part).select("key"), "key") for part in (F.col("n") <= STRETCHES, F.col("n") > STRETCHES))
+    shards = max(1, math.ceil(varied.where(F.col("n") <= STRETCHES).count() / STRETCHES))
+    small = small.select(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), "digest", "doc_id", "stretch")
+    found = small.groupBy("shard").applyInArrow(_search_shard(window), "digest binary, doc_id long, start int, end int")
+
+    busy = busy.select("digest", "doc_id", F.posexplode(_window_digests(window)("stretch")).alias("start", "window"))
+    earliest = busy.groupBy("window").agg(F.min("doc_id").alias("earliest"), F.max("doc_id").alias("latest")).where("earliest < latest").drop("latest")
+    single = busy.join(earliest, "window").where("earliest < doc_id").select("digest", "doc_id", "start", (F.col("start") + window).alias("end"))
     found = tables.store("found", found.unionByName(single))
 
     # The first document with a stretch loses what the search found in it, any later one all of it.
     members = stretches.select(*row, "at", "words", "digest").join(classes.select("digest", "first"), "digest")
     later = members.where("doc_id > first").select(*row, F.col("at").alias("start"), F.expr("at + words").alias("end"))
-    first = members.where("doc_id = first").join(found, "digest").select(*row, F.expr("at + start").alias("start"), F.expr("at + end").alias("end"))
+    first = members.where("doc_id = first").join(found, ["digest", "doc_id"]).select(*row, F.expr("at + start").alias("start"), F.expr("at + end").alias("end"))
     return copies.unionByName(later).unionByName(first)
 
 
@@ -200,8 +209,12 @@ def drop_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     tables = RunTables(docs.sparkSession, "passages")
     spans = repeated_spans(docs, tables, window).groupBy("doc_id", "row").agg(F.collect_set(F.struct("start", "end")).alias("_spans"))
-    spans = tables.store("spans", spans.withColumnsRenamed({"doc_id": "_doc", "row": "_row"}))
-    same: Column = (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_row"))
-    done = docs.join(spans, same, "left").withColumn("_new", _without()("text", "_spans"))
+    spans = tables.store("spans", spans.withColumnsRenamed({"doc_id": "_doc", "row": "_own"}))
+    same = (F.col("doc_id") == F.col("_doc")) & (F.xxhash64("text") == F.col("_own"))
+    # Documents that lose nothing needn't be shuffled to learn so.
+    marked = with_possible_hit(docs, spans, "doc_id", "_hit", "_doc")
+    joined = marked.where("_hit").join(spans, same, "left").drop("_doc", "_own")
+    done = joined.unionByName(marked.where("not _hit").withColumn("_spans", F.lit(None).cast(spans.schema["_spans"].dataType)))
+    done = done.withColumn("_new", _without()("text", "_spans"))
     kept = [F.col("_new.text") if c == "text" else F.col(c) for c in docs.columns if c not in ("n_words", "n_removed")]
     return done.select(*kept, "_new.n_words", "_new.n_removed")
