@@ -171,15 +171,44 @@ def test_license_phrases_match_brute_force():
     automaton = licenses.default_automaton()
     for text in ["", "CC-BY-NC 4.0", *(" ".join(rng.choices(vocabulary, k=200)) for _ in range(200))]:
         w = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", text.lower())
-        places = [i for p in licenses.PHRASES for i in range(len(w)) if w[i : i + len(p.split())] == p.split()]
+        places = [(i, label) for p, label in licenses.PHRASES.items() for i in range(len(w)) if w[i : i + len(p.split())] == p.split()]
         found = automaton.scan(text.encode())
-        assert (found["n_words"], found["n_base"], found["first_word"]) == (len(w), len(places), min(places, default=None))
+        assert (found["n_words"], found["n_base"]) == (len(w), len(places))
+        assert (found["first_word"], found["last_word"]) == (min(places, default=(None,))[0], max(places, default=(None,))[0])
+        assert found["base_labels"] == sorted({label for _, label in places}) and set(found["base_labels"]) <= set(found["labels"])
+
+
+@pytest.mark.parametrize(("text", "label"), [
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License.", "cc-by"),
+    ("licensed under a Creative Commons Attribution-ShareAlike 4.0 International License", "cc-by-sa"),
+    ("licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 License", "cc-by-nc-nd"),
+    ("The data is licensed under Creative Commons Zero v1.0", "cc0"),
+    ("distributed under the GNU General Public License version 2", "gpl-2"),
+    ("distributed under the GNU General Public License, version 3 or later", "gpl-3"),
+    ("distributed under the GNU Lesser General Public License, version 2.1", "lgpl-2.1"),
+    ("The contents of this file are subject to the Mozilla Public License Version 1.1", "mpl-1.1"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "mpl-2"),
+    ("distributed under the GNU General Public License", None),
+    ("a creative commons attribution and the general public", None),
+])
+def test_each_license_gets_its_own_label_only(text, label):
+    assert licenses.default_automaton().scan(f"See below. {text} More words follow.".encode())["labels"] == ([label] if label else [])
+
+
+def test_every_template_finds_itself():
+    for label, text in licenses.TEMPLATES:
+        assert licenses.default_automaton().scan(text.encode())["labels"] == [label], label
 
 
 def test_license_template_survives_a_changed_word(spark):
-    notice = licenses.TEMPLATES[3][1].replace("free of charge", "free of any charge")
-    row = frame(spark, [(1, f"# header\n{notice}\n"), (2, None)]).select(licenses.scan_licenses("text").alias("f")).collect()
-    assert row[0].f.labels == ["mit"] and row[0].f.spans[0].cover > 0.9 and row[1].f.n_words == 0 and row[1].f.score == 0
+    notice = dict(licenses.TEMPLATES)["mit"].replace("free of charge", "free of any charge")
+    long = "filler words without end " * 30_000
+    found = licenses.scan_licenses("text").alias("f")
+    row = frame(spark, [(1, f"# header\n{notice}\n"), (2, None), (3, ""), (4, long + notice)]).select("doc_id", found).orderBy("doc_id").collect()
+    assert row[0].f.labels == row[3].f.labels == ["mit"] and row[0].f.spans[0].cover > 0.9 and row[3].f.spans[0].first_word == 120_000
+    assert all(r.f.n_words == 0 and r.f.score == 0 for r in row[1:3])
+    own = licenses.scan_licenses("text", {"free of any": "free"}, [("house", "obtaining a copy of {this software}")]).alias("f")
+    assert frame(spark, [(1, notice)]).select(own).first().f.labels == ["free", "house"]
 
 
 def test_tokens_equal_the_public_library(spark):

@@ -4,11 +4,14 @@ All phrases and templates form one generalised suffix automaton over words.
 A text is streamed through it word by word, which gives at every word the
 longest run ending there that occurs in some template.  Phrases are read off
 these matches directly; long matches are chained, in template order, into the
-span that a template covers.
+span that a template covers.  A template counts if most of it is covered,
+with all the words that tell it from its relatives; where several do, the one
+that covers most of the text wins.
 """
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass, field
 from functools import cache
 
@@ -17,37 +20,9 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from vaultline.llm.license_texts import PHRASES, TEMPLATES
 from vaultline.llm.tables import utf8
 
-#: Phrases that name a licence wherever their words stand consecutively.
-PHRASES = {
-    "under the mit license": "mit",
-    "apache license version 2": "apache-2",
-    "cc by nc": "cc-by-nc",
-}
-
-#: Notices that projects put into their files, by licence.
-TEMPLATES = [
-    ("gpl-3", "licensed under the GNU General Public License, version 3"),
-    ("gpl", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-     General Public License as published by the Free Software Foundation"""),
-    ("lgpl", """This library is free software; you can redistribute it and/or modify it under the terms of the GNU
-     Lesser General Public License as published by the Free Software Foundation"""),
-    ("mit", """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
-     associated documentation files (the "Software"), to deal in the Software without restriction, including without
-     limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the
-     Software"""),
-    ("apache-2", """you may not use this file except in compliance with the License. You may obtain a copy of the
-     License at http://www.apache.org/licenses/LICENSE-2.0"""),
-    ("bsd", """Redistribution and use in source and binary forms, with or without modification, are permitted provided
-     that the following conditions are met"""),
-    ("isc", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
-     hereby granted, provided that the above copyright notice and this permission notice appear in all copies"""),
-    ("mpl-2", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"""),
-    ("cc-by-sa", "licensed under a Creative Commons Attribution ShareAlike"),
-    ("cc-by", "licensed under a Creative Commons Attribution"),
-]
-
 #: A-Z become a-z; ASCII letters, digits and all bytes of other characters stay; the rest separates words.
 _WORDS = bytes(b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256))
 
@@ -56,6 +31,16 @@ def words_of(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_WORDS).split()
 
 
+def _marked(text: str) -> list[int]:
+    """Places of the words in braces."""
+    places, at = [], 0
+    for k, piece in enumerate(re.split("[{}]", text)):
+        n = len(words_of(piece.encode()))
+        places += range(at, at + n) if k % 2 else ()
+        at += n
+    return places
+
+
 @dataclass
 class _State:
     length: int = 0
@@ -66,14 +51,19 @@ class _State:
 
 
 class LicenseAutomaton:
-    """Suffix automaton of all phrases and templates."""
+    """Suffix automaton of all phrases and templates.
+
+    ``phrases`` maps phrases to labels; ``templates`` are pairs of a label and
+    a text, in which braces mark the words that must be there.
+    """
 
-    def __init__(self, phrases: dict[str, str], templates: list[tuple[str, str]], min_match: int = 4, max_gap: int = 12, min_cover: float = 0.8):
+    def __init__(self, phrases: dict[str, str], templates: list[tuple[str, str]], min_match: int = 3, max_gap: int = 12, min_cover: float = 0.8):
         self.min_match, self.max_gap, self.min_cover = min_match, max_gap, min_cover
         self.vocabulary: dict[bytes, int] = {}
         code = lambda text: [self.vocabulary.setdefault(w, len(self.vocabulary) + 1) for w in words_of(text.encode())]
         self.phrases = [(label, code(text)) for text, label in phrases.items()]
         self.templates = [(label, code(text)) for label, text in templates]
+        self.required = [_marked(text) for _, text in templates]
         self.states = [_State()]
         for _, words in self.phrases + self.templates:
             last = 0
@@ -147,32 +137,42 @@ class LicenseAutomaton:
         if length >= self.min_match:
             matches.append((first + len(codes) - length, first + len(codes), at))
 
-    def _chain(self, matches: list) -> list[tuple[str, int, int, float]]:
-        """Spans (label, first word, end, share of the template) from matches in order."""
+    def _chain(self, matches: list) -> list[tuple[str, int, int, float, int]]:
+        """Spans (label, first word, end, share of the template, words covered) from matches in order."""
         open_spans: dict[int, list] = {}
         spans = []
 
         def close(k: int) -> None:
-            start, end, _, covered = open_spans.pop(k)
-            spans.append((self.templates[k][0], start, end, min(1.0, covered / len(self.templates[k][1]))))
+            start, end, _, covered, parts = open_spans.pop(k)
+            if all(any(a <= place < b for a, b in parts) for place in self.required[k]):
+                spans.append((self.templates[k][0], start, end, min(1.0, covered / len(self.templates[k][1])), covered))
 
         for start, end, state in matches:
             for k, until in self.states[state].ends.items():
                 begins = until - (end - start)
                 if k in open_spans:
-                    _, last, reached, _ = open_spans[k]
+                    _, last, reached, _, _ = open_spans[k]
                     if start - last > self.max_gap or until <= reached:
                         close(k)
                 if k in open_spans:
                     span = open_spans[k]
                     fresh = min(end - max(start, span[1]), until - max(begins, span[2]))
                     span[1], span[2], span[3] = end, until, span[3] + max(0, fresh)
+                    span[4].append((begins, until))
                 else:
-                    open_spans[k] = [start, end, until, end - start]
+                    open_spans[k] = [start, end, until, end - start, [(begins, until)]]
         for k in list(open_spans):
             close(k)
         return spans
 
+    def _winners(self, spans: list) -> list:
+        """Sufficiently covered spans, without those that overlap one that covers more words."""
+        chosen = []
+        for span in sorted((s for s in spans if s[3] >= self.min_cover), key=lambda s: (-s[4], s[1], s[0])):
+            if all(span[2] <= other[1] or span[1] >= other[2] for other in chosen):
+                chosen.append(span)
+        return sorted(chosen, key=lambda s: s[1])
+
     def scan(self, text: bytes | None) -> dict:
         """What one text holds; positions count words from 0."""
         words = words_of(text)
@@ -184,13 +184,13 @@ class LicenseAutomaton:
             if b - a >= self.shortest:
                 self._stream(codes[a:b].tolist(), a, found, matches)
         spans = self._chain(matches)
-        covered = [s for s in spans if s[3] >= self.min_cover]
+        covered = self._winners(spans)
         base = sorted({self.phrases[k][0] for _, k in found})
         return {
             "n_words": len(words), "n_base": len(found),
             "first_word": min(found)[0] if found else None, "last_word": max(found)[0] if found else None,
             "base_labels": base, "labels": sorted({*base, *(s[0] for s in covered)}),
-            "spans": [dict(zip(("label", "first_word", "end_word", "cover"), s, strict=True)) for s in covered],
+            "spans": [dict(zip(("label", "first_word", "end_word", "cover"), s[:4], strict=True)) for s in covered],
             "score": 1.0 if found else max([s[3] for s in spans], default=0.0),
         }
 
@@ -202,23 +202,30 @@ FOUND = (
 
 
 @cache
+def _automaton(phrases: tuple[tuple[str, str], ...], templates: tuple[tuple[str, str], ...]) -> LicenseAutomaton:
+    return LicenseAutomaton(dict(phrases), list(templates))
+
+
 def default_automaton() -> LicenseAutomaton:
-    return LicenseAutomaton(PHRASES, TEMPLATES)
+    """The automaton of the phrases and templates that the library knows."""
+    return _automaton(tuple(PHRASES.items()), tuple(TEMPLATES))
 
 
-def scan_licenses(text: str | Column) -> Column:
+def scan_licenses(text: str | Column, phrases: dict[str, str] | None = None, templates: list[tuple[str, str]] | None = None) -> Column:
     """Licence phrases and covered templates of a whole text.
 
-    A struct: n_words; n_base places of phrases with the first words of the
-    first and the last of them (NULL without any); base_labels from phrases
-    and labels from phrases and templates, sorted; spans of templates covered
-    by at least 80 %; score, 1 with a phrase, else the best cover of any
-    template.  NULL is an empty text.
+    ``phrases`` and ``templates`` replace the known ones (see
+    :class:`LicenseAutomaton`).  Returns a struct: n_words; n_base places of
+    phrases with the first words of the first and the last of them (NULL
+    without any); base_labels from phrases and labels from phrases and
+    templates, sorted; spans of templates covered by at least 80 %; score, 1
+    with a phrase, else the best cover of any template.  NULL is an empty text.
     """
+    known = tuple((PHRASES if phrases is None else phrases).items()), tuple(TEMPLATES if templates is None else templates)
 
     @F.arrow_udf(FOUND)
     def scan(texts: pa.Array) -> pa.Array:
-        automaton = default_automaton()
+        automaton = _automaton(*known)
         span = pa.struct([("label", pa.string()), ("first_word", pa.int64()), ("end_word", pa.int64()), ("cover", pa.float64())])
         whole = pa.struct([(c, pa.int64()) for c in ("n_words", "n_base", "first_word", "last_word")] + [("base_labels", pa.list_(pa.string())), ("labels", pa.list_(pa.string())), ("spans", pa.list_(span)), ("score", pa.float64())])
         return pa.array([automaton.scan(t) for t in utf8(texts)], whole)
