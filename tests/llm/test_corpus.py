@@ -149,7 +149,7 @@ def test_every_shard_fits_unless_one_row_does_not(spark):
 def test_top_k_matches_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbors, "SHARD_ROWS", 60)
     monkeypatch.setattr(neighbors, "PAGE_ROWS", 8)
-    monkeypatch.setattr(neighbors, "BLOCK_ROWS", 3)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 37)  # shards and queries in several batches
     draw = np.random.default_rng(0)
     vectors = np.concatenate([draw.integers(-9, 9, (250, 6)), np.tile(draw.integers(-9, 9, 6), (80, 1))])
     rows = [(i, [int(x) for x in v]) for i, v in enumerate(vectors)]
@@ -157,6 +157,7 @@ def test_top_k_matches_brute_force(spark, monkeypatch):
     found = defaultdict(list)
     for r in neighbors.top_k(df, df.where("vec_id % 20 = 0"), 5).orderBy("rank").collect():
         found[r.query_id].append((r.vec_id, r.score))
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
     for q in range(0, len(rows), 20):
         scores = vectors @ vectors[q]
         best = sorted((i for i in range(len(rows)) if i != q), key=lambda i: (-scores[i], i))[:5]

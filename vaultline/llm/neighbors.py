@@ -6,13 +6,16 @@ of vectors routes all others to regions; each region is cut into shards of
 bounded size, and a shard's task builds an M-tree: pages of vectors around a
 routing vector, with covering radius and distances to the parent.  A query
 visits its own region first; the score reached there then rules out whole
-regions, pages and single vectors by the triangle inequality.
+regions, pages and single vectors by the triangle inequality.  A shard's
+vectors come to its task once, before all queries for it, which then stream
+through; so neither their number nor the table's size matters to its memory.
 """
 
 from __future__ import annotations
 
 import heapq
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -22,8 +25,8 @@ from pyspark.sql import functions as F
 
 PAGE_ROWS = 512
 FANOUT = 16
-#: Vectors in a shard, queries in a block, and regions, whose routing vectors the driver holds.
-SHARD_ROWS, BLOCK_ROWS, MAX_REGIONS = 8_192, 4_096, 64
+#: Vectors in a shard, and regions, whose routing vectors the driver holds.
+SHARD_ROWS, MAX_REGIONS = 8_192, 64
 
 
 @dataclass
@@ -110,8 +113,7 @@ class MTree:
         return sorted(((s, -i) for s, i in best), key=lambda x: (-x[0], x[1]))
 
 
-def _matrix(column: pa.ChunkedArray, exact: type) -> np.ndarray:
-    whole = column.combine_chunks()
+def _matrix(whole: pa.Array, exact: type) -> np.ndarray:
     return whole.flatten().to_numpy(zero_copy_only=False).reshape(len(whole), -1).astype(exact)
 
 
@@ -141,7 +143,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     regions = min(MAX_REGIONS, math.ceil(count / SHARD_ROWS))
     sample = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(regions).toArrow()
-    routes = np.unique(_matrix(sample["vector"], float), axis=0)
+    routes = np.unique(_matrix(sample["vector"].combine_chunks(), float), axis=0)
     lifts = np.sqrt(np.maximum(0, bound - (routes**2).sum(axis=1)))
 
     def to_routes(rows: np.ndarray, lifted: np.ndarray | float) -> np.ndarray:
@@ -156,11 +158,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
     placed = vectors.withColumn("at", nearest("vector")).select("vec_id", "vector", "at.*")
     sizes = {r.region: (r.n, r.radius) for r in placed.groupBy("region").agg(F.count("*").alias("n"), F.max("away").alias("radius")).collect()}
-    blocks = math.ceil(asked / BLOCK_ROWS)
     parts = F.broadcast(spark.createDataFrame([(r, math.ceil(n / SHARD_ROWS)) for r, (n, _) in sizes.items()], "region int, parts int"))
-    shards = placed.join(parts, "region").select(
-        "vec_id", "vector", "region", F.pmod(F.xxhash64("vec_id"), "parts").alias("part"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias("block")
-    )
+    # Rows of a shard in the order its task needs them: vectors (query 0), then queries.
+    rows = ["region", "part", "query", "vec_id", "vector", "least"]
+    shards = placed.join(parts, "region").withColumns({"part": F.pmod(F.xxhash64("vec_id"), "parts"), "query": F.lit(0), "least": F.lit(None).cast("long")}).select(*rows)
     radii = np.array([sizes.get(r, (0, -1.0))[1] for r in range(len(routes))])
 
     def visited(first: bool):
@@ -181,20 +182,33 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
 
         return regions_of
 
-    def search(shard: pa.Table, asking: pa.Table) -> pa.Table:
-        found = []
-        if len(shard) and len(asking):
-            tree = MTree(shard["vec_id"].to_numpy(), _matrix(shard["vector"], exact), bound)
-            for i, vector, least in zip(asking["vec_id"].to_pylist(), _matrix(asking["vector"], exact), asking["least"].to_pylist(), strict=True):
-                found += [(i, other, score) for score, other in tree.search(i, vector, k, least)]
-        columns = list(zip(*found, strict=True)) or [(), (), ()]
-        return pa.table({name: pa.array(c, pa.int64()) for name, c in zip(("query_id", "vec_id", "score"), columns, strict=True)})
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, held, tree = None, [], None
+        for batch in batches:
+            keys = np.stack([batch[c].to_numpy() for c in ("region", "part", "query")], axis=1)
+            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
+            for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(keys)], strict=True):
+                if start == end:
+                    continue
+                part, (region, place, asks) = batch.slice(start, end - start), keys[start].tolist()
+                if shard != (region, place):
+                    shard, held, tree = (region, place), [], None
+                ids, vectors = part["vec_id"].to_numpy(), _matrix(part["vector"], exact)
+                if not asks:
+                    held.append((ids, vectors))
+                    continue
+                if tree is None and not held:  # a small region may leave a part without vectors
+                    continue
+                if tree is None:
+                    tree, held = MTree(*(np.concatenate(x) for x in zip(*held, strict=True)), bound), []
+                found = [(i, other, score) for i, vector, least in zip(ids.tolist(), vectors, part["least"].to_pylist(), strict=True) for score, other in tree.search(i, vector, k, least)]
+                columns = list(zip(*found, strict=True)) or [(), (), ()]
+                yield pa.RecordBatch.from_pydict({name: pa.array(c, pa.int64()) for name, c in zip(("query_id", "vec_id", "score"), columns, strict=True)})
 
     def ask(queries: DataFrame, first: bool) -> DataFrame:
         sent = queries.withColumn("region", F.explode(visited(first)("vector", "least"))).join(parts, "region")
-        sent = sent.select("vec_id", "vector", "least", "region", F.explode(F.expr("sequence(0L, parts - 1L)")).alias("part"), F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).cast("int").alias("block"))
-        keys = ["region", "part", "block"]
-        return shards.groupBy(*keys).cogroup(sent.groupBy(*keys)).applyInArrow(search, schema)
+        sent = sent.withColumns({"part": F.explode(F.expr("sequence(0L, parts - 1L)")), "query": F.lit(1)}).select(*rows)
+        return shards.union(sent).repartition("region", "part").sortWithinPartitions("region", "part", "query").mapInArrow(search, schema)
 
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     best = lambda found: found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
