@@ -32,8 +32,6 @@ GOLD_COLUMNS = [
     "is_high_value",
 ]
 
-FACT_COLUMNS = GOLD_COLUMNS[:10]
-
 
 def conditional_flag(cond: Column) -> Column:
     """1 when ``cond`` is true, 0 when it is false or NULL."""
@@ -51,29 +49,6 @@ def join_accounts(txns: DataFrame, accounts: DataFrame) -> DataFrame:
     return txns.join(a, txns["account_id"] == a["a_account_id"], "left").drop("a_account_id")
 
 
-def fact_transactions(txns: DataFrame, accounts: DataFrame, customers: DataFrame) -> DataFrame:
-    """One row per transaction with account and customer attributes.
-
-    ``customer_id`` comes from the customer side, so it is NULL when either
-    the account or its customer is unknown.
-    """
-    ta = join_accounts(txns.select("transaction_id", "account_id", "txn_date", "amount", "txn_type"), accounts)
-    c = customers.select(F.col("customer_id").alias("c_customer_id"), "dob", "risk_category")
-    joined = ta.join(c, ta["a_customer_id"] == c["c_customer_id"], "left")
-    return joined.select(
-        "transaction_id",
-        "account_id",
-        "txn_date",
-        "amount",
-        "txn_type",
-        "account_type",
-        "status",
-        F.col("c_customer_id").alias("customer_id"),
-        "dob",
-        "risk_category",
-    )
-
-
 def account_features(txns: DataFrame, keep_null_key: bool = False) -> DataFrame:
     """Per account: mean and sample deviation of amounts, transaction and amount counts.
 
@@ -98,11 +73,6 @@ def high_value_condition(amount: Column, mean: Column, std: Column, k: float = 2
     return (std > 0) & (amount > mean + F.lit(k) * std)
 
 
-def attach_account_features(fact: DataFrame, features: DataFrame) -> DataFrame:
-    """Every fact row with its account's statistics; a NULL account gets NULL statistics."""
-    return fact.join(features.select("account_id", "avg_txn_amount", "stddev_txn_amount", "txn_count"), "account_id", "left")
-
-
 def gold_fact(txns: DataFrame, accounts: DataFrame, customers: DataFrame, k: float = 2.0) -> DataFrame:
     """Gold fact: cleaned transactions, attributes, account statistics, high-value flag.
 

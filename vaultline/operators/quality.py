@@ -49,27 +49,23 @@ def _empty(c: Column) -> Column:
 
 def column_quality(df: DataFrame, table_name: str, parsers: dict | None = None) -> DataFrame:
     """Per column of one table: rows, NULLs, empty values, non-empty unparseable values,
-    plus the table's repeated rows and repeated keys, in one aggregation pass."""
+    plus the table's repeated rows and repeated keys.
+
+    Equal rows are counted first, then summed up by key, then in all, so each
+    row travels once at most, and only one copy of it from each partition.
+    """
     parsers = parsers or {}
     key = df.columns[0]
-    aggs = [
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct(F.struct(*df.columns)).alias("_distinct_rows"),
-        (F.count_distinct(F.col(key)) + F.max(F.col(key).isNull().cast("int"))).alias("_distinct_keys"),
-    ]
+    times = lambda met: F.sum(F.when(met, F.col("_n")).otherwise(0))
+    sums = {"rows": F.sum("_n"), "_distinct_rows": F.count(F.lit(1))}
     for i, field in enumerate(df.schema.fields):
         c = F.col(field.name)
-        aggs.append(F.count(F.when(c.isNull(), 1)).alias(f"_n{i}"))
-        if isinstance(field.dataType, StringType):
-            aggs.append(F.count(F.when(_empty(c), 1)).alias(f"_e{i}"))
-        else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"_e{i}"))
-        if field.name in parsers:
-            bad = c.isNotNull() & ~_empty(c) & parsers[field.name](c).isNull()
-            aggs.append(F.count(F.when(bad, 1)).alias(f"_u{i}"))
-        else:
-            aggs.append(F.lit(0).cast("bigint").alias(f"_u{i}"))
-    wide = df.agg(*aggs)
+        text = isinstance(field.dataType, StringType)
+        sums[f"_n{i}"] = times(c.isNull())
+        sums[f"_e{i}"] = times(_empty(c)) if text else F.sum(F.lit(0))
+        sums[f"_u{i}"] = times(c.isNotNull() & ~(_empty(c) if text else F.lit(False)) & parsers[field.name](c).isNull()) if field.name in parsers else F.sum(F.lit(0))
+    by_key = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n")).groupBy(F.col(key).alias("_key")).agg(*[total.alias(name) for name, total in sums.items()])
+    wide = by_key.agg(F.count(F.lit(1)).alias("_distinct_keys"), *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in sums])
     per_column = F.array(
         *[
             F.struct(

@@ -2,9 +2,8 @@
 
 Time-range rules ("failures in the trailing 24 hours") never sort one
 key's events in one task.  Counts split the window into whole minutes
-(from per-minute counts) and two partial boundary minutes; as-of lookups
-partition by key, day and a salt, replicating the small event side; and
-interval matches between two tables (a transaction within a day after a
+(from per-minute counts) and two partial boundary minutes; and interval
+matches between two tables (a transaction within a day after a
 login) use day buckets as an equi-join key.
 """
 
@@ -115,49 +114,6 @@ def interval_join(
     return joined.where(cond).drop("_bucket")
 
 
-def latest_event_within(
-    rows: DataFrame,
-    events: DataFrame,
-    key: str,
-    ts: str,
-    event_ts: str,
-    width_us: int,
-    out: str = "within",
-    salts: int = 16,
-    row_id: str = "transaction_id",
-) -> DataFrame:
-    """Add ``out``: whether the same key has an event in ``[t - width_us, t]`` (an as-of lookup).
-
-    Rows and events share one window partitioned by key, time bucket and
-    salt; each row takes the latest event time at or before its own.  Rows
-    are spread over ``salts`` partitions by a hash of ``row_id``, and every
-    event is copied to each salt and to the next time bucket, so a key with
-    a huge number of rows on one day is split ``salts`` ways while the
-    (small) event side is replicated.  No row is paired with every event.
-    """
-    valid = rows.where(F.col(ts).isNotNull() & F.col(key).isNotNull())
-    own = (
-        valid.withColumn("_us", _micros(ts))
-        .withColumn("_bucket", F.floor(F.col("_us") / F.lit(width_us)))
-        .withColumn("_salt", F.pmod(F.xxhash64(F.col(row_id)), F.lit(salts)).cast("int"))
-        .withColumn("_event_us", F.lit(None).cast("long"))
-        .withColumn("_own", F.lit(True))
-    )
-    ev = events.where(F.col(event_ts).isNotNull() & F.col(key).isNotNull()).select(F.col(key), _micros(event_ts).alias("_us"))
-    eb = F.floor(F.col("_us") / F.lit(width_us))
-    ev = (
-        ev.withColumn("_bucket", F.explode(F.array(eb, eb + 1)))
-        .withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        .withColumn("_event_us", F.col("_us"))
-        .withColumn("_own", F.lit(False))
-    )
-    both = own.unionByName(ev, allowMissingColumns=True)
-    w = Window.partitionBy(key, "_bucket", "_salt").orderBy("_us").rangeBetween(Window.unboundedPreceding, 0)
-    latest = F.max("_event_us").over(w)
-    flagged = both.withColumn(out, F.coalesce(latest >= F.col("_us") - F.lit(width_us), F.lit(False)))
-    return flagged.where("_own").drop("_us", "_bucket", "_salt", "_event_us", "_own")
-
-
 def current_logins(logins: DataFrame) -> DataFrame:
     """One row per ``login_id``: the first delivery of each re-delivered event."""
     return earliest_per_key(logins, "login_id", F.col("ingested_at"))
@@ -312,8 +268,8 @@ def fraud_rule_flags(
     # Only accounts whose owner ever had a burst matter, usually a small part.
     attacked = accounts.select("account_id", "customer_id").join(bursts.select("customer_id"), "customer_id", "left_semi")
     owned = txns.where(F.col("txn_ts").isNotNull()).select("transaction_id", "account_id", "txn_ts").join(attacked, "account_id")
-    after_burst = latest_event_within(owned, bursts, "customer_id", "txn_ts", "login_ts", hours * HOUR_US, "_burst")
-    burst_txns = after_burst.where("_burst").select(F.col("transaction_id").alias("_bl_tid"), "_burst")
+    after_burst = count_in_trailing_window(owned, bursts, "customer_id", "txn_ts", "login_ts", hours * HOUR_US, "_bursts")
+    burst_txns = after_burst.where("_bursts > 0").select(F.col("transaction_id").alias("_bl_tid"), F.lit(True).alias("_burst"))
     joined = (
         base.join(spike_days, ["account_id", "txn_date"], "left")
         .join(country_rows, F.col("transaction_id").eqNullSafe(F.col("_nc_tid")) & F.col("_new_country"), "left")
