@@ -78,8 +78,3 @@ def with_shards(rows: DataFrame, key: list[str], directory: DataFrame) -> DataFr
     split = directory.where("lone_hash is null").select("entry", "shard")
     found = hashed.join(lone, "hash", "left").join(split, "entry", "left")
     return found.select("row.*", F.coalesce("lone_shard", "shard").alias("shard"))
-
-
-def write_shards(sharded: DataFrame, path: str) -> None:
-    """Write every shard as one file in a folder of its own under ``path``."""
-    sharded.repartition("shard").write.partitionBy("shard").parquet(path)
