@@ -14,9 +14,8 @@ from vaultline.functions import (
     parse_date,
     parse_date_fallback,
     parse_date_lenient,
-    sanitize_header_name,
 )
-from vaultline.functions.text import normalize_columns, sanitize_columns, sanitize_header_column
+from vaultline.functions.text import normalize_columns, sanitize_header_column
 
 
 def _one(spark, values, expr):
@@ -57,23 +56,14 @@ def test_normalize_text_keeps_tabs(spark):
     assert _one(spark, ["  Debit ", "credit\t", "PAY ment", None], normalize_text) == ["debit", "credit\t", "pay ment", None]
 
 
-def test_header_names():
-    assert sanitize_header_name(" Amount (USD) ") == "amount_usd"
-    assert sanitize_header_name("a=b") == "a_b"
-    assert sanitize_header_name("Txn-Date") == "txn-date"
-    assert sanitize_header_name("Joined {Bank}") == "joined_bank"
-    assert sanitize_header_name("updated at;") == "updated_at"
+def test_header_names(spark):
+    names = {" Amount (USD) ": "amount_usd", "a=b": "a_b", "Txn-Date": "txn-date", "Joined {Bank}": "joined_bank", "updated at;": "updated_at", "Customer ID\r": "customer_id"}
+    assert _one(spark, list(names), sanitize_header_column) == list(names.values())
     assert normalize_header_name("Txn-Date") == "txn_date"
 
 
-def test_header_column_matches_python(spark):
-    names = [" Amount (USD) ", "a=b", "Txn-Date", "Joined {Bank}", "opened=at", "Customer ID\r"]
-    assert _one(spark, names, sanitize_header_column) == [sanitize_header_name(n) for n in names]
-
-
 def test_renames_and_collisions(spark):
     df = spark.createDataFrame([(1, 2)], "`Txn-Date` int, `Amount (USD)` int")
-    assert sanitize_columns(df).columns == ["txn-date", "amount_usd"]
     assert normalize_columns(df).columns == ["txn_date", "amount_(usd)"]
     with pytest.raises(ValueError, match="both become"):
-        sanitize_columns(spark.createDataFrame([(1, 2)], "`A B` int, `a=b` int"))
+        normalize_columns(spark.createDataFrame([(1, 2)], "`A B` int, `a-b` int"))

@@ -11,7 +11,6 @@ from vaultline.functions.text import (
     normalize_country,
     normalize_header_name,
     normalize_text,
-    sanitize_header_name,
     sanitize_header_column,
 )
 
@@ -24,6 +23,5 @@ __all__ = [
     "parse_date_fallback",
     "parse_date_lenient",
     "sanitize_header_column",
-    "sanitize_header_name",
     "utc_date",
 ]

@@ -26,20 +26,12 @@ def normalize_country(col: Column | str) -> Column:
     return F.when(c != "", c)
 
 
-def sanitize_header_name(name: str) -> str:
+def sanitize_header_column(header: Column) -> Column:
     """Bronze header name: strip, lower-case, space and '=' to '_', delete ``(){};,``.
 
     Hyphens survive, so ``Txn-Date`` becomes ``txn-date``.
     """
-    out = name.strip().lower().replace(" ", "_")
-    for ch in HEADER_DELETED_CHARS:
-        out = out.replace(ch, "")
-    return out.replace("=", "_")
-
-
-def sanitize_header_column(col: Column) -> Column:
-    """Column form of :func:`sanitize_header_name`, for headers read as data."""
-    stripped = F.regexp_replace(col, r"^\s+|\s+$", "")
+    stripped = F.regexp_replace(header, r"^\s+|\s+$", "")
     spaced = F.regexp_replace(F.lower(stripped), "[ =]", "_")
     return F.regexp_replace(spaced, "[" + re.escape(HEADER_DELETED_CHARS) + "]", "")
 
@@ -49,21 +41,12 @@ def normalize_header_name(name: str) -> str:
     return name.strip().lower().replace(" ", "_").replace("-", "_")
 
 
-def _rename_all(df: DataFrame, rule) -> DataFrame:
-    names = [rule(c) for c in df.columns]
+def normalize_columns(df: DataFrame) -> DataFrame:
+    """Rename every column with :func:`normalize_header_name`; collisions are an error."""
     seen: dict[str, str] = {}
-    for old, new in zip(df.columns, names):
+    for old in df.columns:
+        new = normalize_header_name(old)
         if new in seen:
             raise ValueError(f"columns {seen[new]!r} and {old!r} both become {new!r}")
         seen[new] = old
-    return df.toDF(*names)
-
-
-def sanitize_columns(df: DataFrame) -> DataFrame:
-    """Rename every column with :func:`sanitize_header_name`; collisions are an error."""
-    return _rename_all(df, sanitize_header_name)
-
-
-def normalize_columns(df: DataFrame) -> DataFrame:
-    """Rename every column with :func:`normalize_header_name`; collisions are an error."""
-    return _rename_all(df, normalize_header_name)
+    return df.toDF(*seen)

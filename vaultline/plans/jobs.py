@@ -40,7 +40,7 @@ from vaultline.plans.layers import GOLD_SOURCES, GOLD_TABLE, SILVER_SOURCES, Lay
 from vaultline.sources import landing
 from vaultline.sources.models import model_path, store_model
 from vaultline.sources.run_tables import RunTables
-from vaultline.sources.tables import table_row_count, table_scan, table_scan_retry
+from vaultline.sources.tables import sql_path_scan, table_row_count, table_scan, table_scan_retry
 from vaultline.streaming.ingest import SOURCE_SCHEMAS, parse_landing_batch
 
 LANDED_SOURCES = ["bank_customers", "bank_accounts", "bank_txns", "bank_details"]
@@ -144,8 +144,10 @@ def accounts_without_customer(spark: SparkSession, landed_root: str) -> DataFram
 
 
 def gold_row_count(spark: SparkSession, landed_root: str) -> DataFrame:
-    """Row count of the stored gold fact."""
-    return table_row_count(Layers(spark, landed_root).gold())
+    """Row count of the gold fact, read from its path as an ad-hoc SQL check would."""
+    layers = Layers(spark, landed_root)
+    layers.gold()
+    return table_row_count(sql_path_scan(spark, layers.path(GOLD_TABLE)))
 
 
 def gold_preview(spark: SparkSession, landed_root: str, n: int = 10) -> DataFrame:
