@@ -92,7 +92,8 @@ class TakeoverWatch:
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
         """Take in a micro-batch of events; doing it again after a failure changes nothing."""
-        batch.withColumns({"day": utc_date("ts"), "batch_id": F.lit(batch_id)}).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(self.log)
+        dated = batch.withColumns({"day": utc_date("ts"), "batch_id": F.lit(batch_id)}).repartition("day")
+        dated.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(self.log)
         seen = self._seen(batch_id - 1)
         now = {r.kind: r.us for r in batch.groupBy("kind").agg(F.max(F.unix_micros("ingested_at")).alias("us")).collect()}
         write_text(self.spark, os.path.join(self.progress, f"{batch_id}.json"), json.dumps({k: max(seen.get(k, 0), now.get(k, 0)) for k in {*seen, *now}}))
