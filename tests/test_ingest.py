@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from vaultline.session import new_run_dir
 from vaultline.sources import landing
-from vaultline.streaming.ingest import SourceSpec, ingest_history, ingest_source, read_bronze, read_quarantine
+from vaultline.streaming import ingest
+from vaultline.streaming.ingest import SourceSpec, ingest_history, ingest_source, read_bronze, read_loads, read_quarantine
 
 PINNED = ["transaction_id", "account_id", "txn_date", "amount", "txn_type", "country", "channel"]
 
@@ -106,3 +107,17 @@ def test_replayed_batch_after_a_crash_adds_no_duplicates(spark):
     after = sorted(tuple(r) for r in read_bronze(spark, spec).drop("_rescued_data").collect())
     assert after == before
     assert [r["batch_id"] for r in ingest_history(spark, spec).collect()] == [0, 1, 2]
+
+
+def test_parsing_is_set_up_once_for_all_micro_batches(spark, monkeypatch):
+    run = new_run_dir(spark, "test-one-plan")
+    raw = os.path.join(run, "raw")
+    # Made-up files; the last one has a header only.
+    _write(raw, FILES | {"rawdata/transactions/2025-01-04/d.csv": "transaction_id,amount\n"}, dt.datetime(2025, 1, 1))
+    spec = SourceSpec("transactions", raw, os.path.join(run, "bronze"))
+    calls = []
+    monkeypatch.setattr(ingest, "align_to_schema", lambda *args: calls.append(1) or landing.align_to_schema(*args))
+    ingest_source(spark, spec, PINNED)
+    loads = [(r["batch_id"], r["source_file"][-5:], r["rows_appended"], r["rows_rejected"]) for r in read_loads(spark, spec).orderBy("batch_id").collect()]
+    assert loads == [(0, "a.csv", 1, 1), (1, "b.csv", 2, 1), (2, "c.csv", 1, 0), (3, "d.csv", 0, 0)]
+    assert len(calls) == 1
