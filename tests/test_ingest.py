@@ -121,3 +121,48 @@ def test_parsing_is_set_up_once_for_all_micro_batches(spark, monkeypatch):
     loads = [(r["batch_id"], r["source_file"][-5:], r["rows_appended"], r["rows_rejected"]) for r in read_loads(spark, spec).orderBy("batch_id").collect()]
     assert loads == [(0, "a.csv", 1, 1), (1, "b.csv", 2, 1), (2, "c.csv", 1, 0), (3, "d.csv", 0, 0)]
     assert len(calls) == 1
+
+
+def _stored_files(folder: str) -> list[str]:
+    return [name for _, _, names in os.walk(folder) for name in names if name.endswith(".parquet")]
+
+
+def test_a_micro_batch_is_stored_as_one_file(spark):
+    run = new_run_dir(spark, "test-one-file")
+    raw = os.path.join(run, "raw")
+    _write(raw, FILES, dt.datetime(2025, 1, 1))
+    spec = SourceSpec("transactions", raw, os.path.join(run, "bronze"))
+    ingest_source(spark, spec, PINNED)
+    assert [len(_stored_files(os.path.join(spec.lines_path, f"batch_id={i}"))) for i in range(3)] == [1, 1, 1]
+
+
+def test_a_table_with_a_folder_for_each_kind_of_line_keeps_them(spark):
+    run = new_run_dir(spark, "test-kind-folders")
+    raw = os.path.join(run, "raw")
+    _write(raw, dict(list(FILES.items())[:2]), dt.datetime(2025, 1, 1))
+    spec = SourceSpec("transactions", raw, os.path.join(run, "bronze"))
+    ingest_source(spark, spec, PINNED)
+    lines = spark.read.parquet(spec.lines_path).localCheckpoint()
+    lines.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("batch_id", "_kind").parquet(spec.lines_path)
+    _write(raw, dict(list(FILES.items())[2:]), dt.datetime(2025, 1, 2))
+    ingest_source(spark, spec, PINNED)
+    assert {r["transaction_id"] for r in read_bronze(spark, spec).collect()} == {"T1", "T3", "T4", "T6"}
+    assert read_quarantine(spark, spec).count() == 2
+
+
+def test_header_names_are_read_once_for_each_file(spark):
+    lines = landing.file_lines(_files(spark))
+    names = {(os.path.basename(r["file_name"]), tuple(r["header_names"])) for r in lines.collect()}
+    assert ("b.csv", ("country", "transaction_id", "account_id", "amount_usd", "txn_type", "device_id")) in names
+    assert len(names) == 4
+
+
+def test_the_checkpoint_setting_holds_only_while_ingesting(spark, monkeypatch):
+    run = new_run_dir(spark, "test-checkpoint-setting")
+    raw = os.path.join(run, "raw")
+    _write(raw, FILES, dt.datetime(2025, 1, 1))
+    start, seen = ingest.start_ingest, []
+    monkeypatch.setattr(ingest, "start_ingest", lambda *args: seen.append(spark.conf.get(ingest.CHECKPOINT_FILES, None)) or start(*args))
+    ingest_source(spark, SourceSpec("transactions", raw, os.path.join(run, "bronze")), PINNED)
+    assert seen == [ingest.PLAIN_RENAMES]
+    assert spark.conf.get(ingest.CHECKPOINT_FILES, None) is None
