@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from vaultline.operators import facts, signals
-from vaultline.operators.cleaning import clean_transactions
+from vaultline.operators import dedup
+from vaultline.operators.cleaning import clean_stored_transactions, clean_transactions
 from vaultline.operators.dedup import any_per_key, latest_per_key
 
 TXN_SCHEMA = "transaction_id string, account_id string, txn_date string, amount string, txn_type string, ingested_at timestamp"
@@ -35,6 +36,21 @@ def test_dedup_is_independent_of_partitioning(spark):
     assert a == b
 
 
+def test_cleaning_a_stored_table_moves_only_resent_transactions(spark, monkeypatch):
+    rows = [(f"T{i % 90}" if i % 11 else None, f"A{i % 4}", "2025-01-01", str(i), " Debit", _ts(1, i % 5)) for i in range(100)]
+    txns = spark.createDataFrame(spark.sparkContext.parallelize(rows, 5), TXN_SCHEMA)
+    cleaned = clean_stored_transactions(txns)
+    assert sorted(cleaned.collect(), key=str) == sorted(clean_transactions(txns).collect(), key=str)
+
+    where = lambda df: {r[0]: r[1] for r in df.select("transaction_id", F.spark_partition_id()).collect()}
+    before, after = where(txns), where(cleaned)
+    once = [f"T{i}" for i in range(10, 90) if i % 11]
+    assert {k: after[k] for k in once} == {k: before[k] for k in once}
+
+    monkeypatch.setattr(dedup, "BROADCAST_HASHES", 0)
+    assert sorted(clean_stored_transactions(txns).collect(), key=str) == sorted(cleaned.collect(), key=str)
+
+
 def _gold(spark, amounts, account="A1"):
     txns = spark.createDataFrame(
         [(f"T{i}", account, "2025-01-01", a, "debit", _ts(1)) for i, a in enumerate(amounts)], TXN_SCHEMA
