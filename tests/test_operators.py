@@ -201,3 +201,20 @@ def test_gold_does_not_depend_on_partitioning(spark, sf001):
         )
 
     assert key(a) == key(b)
+
+
+def test_amount_velocity_sums_only_around_hours_that_can_exceed(spark, monkeypatch):
+    # Account A spends 1 an hour for ten hours, then 40 within half an hour across a full hour; B stays quiet.
+    rows = [(f"{a}{h}", a, _ts(1, h), 1.0) for a in "AB" for h in range(10)]
+    rows += [(f"X{i}", "A", _ts(1, 11, 45) + dt.timedelta(minutes=10 * i), 10.0) for i in range(4)]
+    txns = spark.createDataFrame([*rows, ("N", None, _ts(1), 9.0)], "transaction_id string, account_id string, txn_ts timestamp, amount double")
+    judged, count = [], signals.count_in_trailing_window
+
+    def counting(probes, events, *args, **kwargs):
+        judged.append({r["transaction_id"] for r in events.select("transaction_id").collect()})
+        return count(probes, events, *args, **kwargs)
+
+    monkeypatch.setattr(signals, "count_in_trailing_window", counting)
+    found = {r["transaction_id"]: (r["trailing_amount"], r["trailing_count"], r["mean_hourly_amount"]) for r in signals.amount_velocity(txns).collect()}
+    assert found == {"X2": (30.0, 3, 50 / 12), "X3": (40.0, 4, 50 / 12)}
+    assert judged and all(ids == {"X0", "X1", "X2", "X3"} for ids in judged)

@@ -16,6 +16,7 @@ from vaultline.functions.parsing import utc_date
 from vaultline.functions.text import normalize_country
 from vaultline.operators.dedup import earliest_per_key
 from vaultline.operators.facts import conditional_flag
+from vaultline.sources.run_tables import RunTables
 
 HOUR_US = 3_600_000_000
 
@@ -290,21 +291,34 @@ def amount_velocity(txns: DataFrame, hours: int = 1, factor: float = 3.0, min_co
     transactions in that window.
 
     The mean per active hour is the account's total amount over the number
-    of distinct UTC hours with a transaction.  Trailing sums and counts use
+    of distinct UTC hours with a transaction.  Hourly totals tell first in which
+    hours an account can have reached that much at all; only transactions of
+    these hours, and of those just before, are then summed one by one, with
     the same minute decomposition as the login rules, so a busy account is
     never summed in one task.
     """
     rows = txns.where(F.col("account_id").isNotNull() & F.col("txn_ts").isNotNull() & F.col("amount").isNotNull()).select(
-        "transaction_id", "account_id", "txn_ts", "amount"
+        "transaction_id", "account_id", "txn_ts", "amount", F.floor(_micros("txn_ts") / F.lit(HOUR_US)).alias("_hour")
     )
-    width = hours * HOUR_US
-    summed = count_in_trailing_window(rows, rows, "account_id", "txn_ts", "txn_ts", width, "trailing_amount", value="amount")
-    counted = count_in_trailing_window(summed, rows, "account_id", "txn_ts", "txn_ts", width, "trailing_count")
-    hour = F.floor(F.unix_micros("txn_ts") / F.lit(HOUR_US))
-    baseline = rows.groupBy("account_id").agg(
-        (F.sum("amount") / F.countDistinct(hour)).alias("mean_hourly_amount")
+    hourly = rows.groupBy("account_id", "_hour").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("amount").alias("_total"), F.sum(F.greatest("amount", F.lit(0.0))).alias("_most")
     )
-    out = counted.join(baseline, "account_id")
+    account = Window.partitionBy("account_id")
+    in_time = account.orderBy("_hour")
+    trailing, following = in_time.rangeBetween(-hours, 0), in_time.rangeBetween(0, hours)
+    hourly = hourly.withColumn("mean_hourly_amount", F.sum("_total").over(account) / F.count(F.lit(1)).over(account))
+    # A window lies within these hours.  The margin is for sums whose last digits depend on their order.
+    most = F.sum("_most").over(trailing) * (1 + 1e-9)
+    reached = (F.sum("_n").over(trailing) >= min_count) & (most > F.lit(factor) * F.col("mean_hourly_amount"))
+    hourly = hourly.withColumn("_reached", reached).withColumn("_needed", F.max("_reached").over(following))
+    tables = RunTables(txns.sparkSession, "amount-velocity")
+    needed = tables.store("hours", hourly.where("_needed").select("account_id", "_hour", "_reached", "mean_hourly_amount"))
+    near = tables.store("transactions", rows.join(needed, ["account_id", "_hour"]).drop("_hour"))
+
+    width = hours * HOUR_US
+    probes = near.where("_reached").drop("_reached")
+    summed = count_in_trailing_window(probes, near, "account_id", "txn_ts", "txn_ts", width, "trailing_amount", value="amount")
+    out = count_in_trailing_window(summed, near, "account_id", "txn_ts", "txn_ts", width, "trailing_count")
     hit = (F.col("trailing_count") >= min_count) & (F.col("trailing_amount") > F.lit(factor) * F.col("mean_hourly_amount"))
     return out.where(hit).select(
         "transaction_id", "account_id", "txn_ts", "amount", "trailing_amount", "trailing_count", "mean_hourly_amount"
