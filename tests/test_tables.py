@@ -9,6 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from vaultline.session import new_run_dir
+from vaultline.sources import keyed
 from vaultline.sources.keyed import KeyedTable
 from vaultline.sources.tables import overwrite_merge_schema, sql_path_scan, table_scan_retry
 
@@ -57,3 +58,17 @@ def test_keyed_replace_groups_can_empty_a_bucket(spark):
     empty = spark.createDataFrame([], "id string, grp string")
     out = t.replace_groups(empty, spark.createDataFrame([("g1",)], "grp string"))
     assert [tuple(r) for r in out.collect()] == [("3", "g2")]
+
+
+def test_keyed_merge_shuffles_whole_rows_once(spark, monkeypatch):
+    path, merged, latest = os.path.join(new_run_dir(spark, "test"), "m"), [], keyed.latest_per_key
+    t = KeyedTable(spark, path, "id", buckets=3)
+    t.create(spark.createDataFrame([(f"k{i}", 1, "old") for i in range(30)], "id string, t int, v string"))
+    monkeypatch.setattr(keyed, "latest_per_key", lambda *args: merged.append(latest(*args)) or merged[-1])
+    changes = spark.createDataFrame([(f"k{i}", 2, "new") for i in range(20, 40)] + [(None, 1, "none"), (None, 2, "none")], "id string, t int, v string")
+    out = t.merge_latest(changes, F.col("t"), skip_null_keys=False)
+    assert sorted(out.collect(), key=str) == sorted([(f"k{i}", 1 + (i >= 20), "new" if i >= 20 else "old") for i in range(40)] + [(None, 2, "none")], key=str)
+    plan = merged[0].select("*")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(") == 1 and "Exchange hashpartitioning(_bucket" in plan
+    files = [os.path.dirname(f) for f in spark.read.parquet(path).inputFiles()]
+    assert len(files) == len(set(files)) == 3
